@@ -11,38 +11,13 @@ from ledgerlens.sources import tables
 
 ENVELOPE = ("partition_id", "record_offset", "broker_time", "value")
 _ALL_NULL_SQL = " AND ".join(f"{f} IS NULL" for f in INVOICE_FIELDS)
-_UNPARSEABLE_SQL = f"(value IS NULL OR octet_length(value) = 0 OR ({_ALL_NULL_SQL}))"
+UNPARSEABLE_SQL = f"(value IS NULL OR octet_length(value) = 0 OR ({_ALL_NULL_SQL}))"
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded_invoices(spark, data_dir, keep=ENVELOPE)
 
 
-def invoice_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation outcome of every record: valid, or the first failed check."""
-    return quality.classify_records(_decoded(spark, data_dir)).select(
-        "partition_id", "record_offset", "is_valid", "reason"
-    )
-
-
-INVOICE_VALIDATION_QUARANTINE_SQL = with_decoded(
-    f"""
-, reasons AS (
-  SELECT partition_id, record_offset,
-         CASE WHEN {_UNPARSEABLE_SQL} THEN 'unparseable'
-              WHEN invoice_id IS NULL OR intervention_id IS NULL OR subcontractor_id IS NULL THEN 'missing_id'
-              WHEN {" OR ".join(f"{n} IS NULL" for n in INVOICE_NUMBER_FIELDS)} THEN 'missing_number'
-              WHEN {" OR ".join(f"isnan({n}) OR isinf({n}) OR {n} < 0" for n in INVOICE_NUMBER_FIELDS)} THEN 'bad_number'
-              WHEN NOT coalesce(regexp_full_match(billing_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?')
-                                AND TRY_CAST(billing_date AS TIMESTAMP) IS NOT NULL, false) THEN 'bad_date'
-         END AS reason
-  FROM decoded
-)
-SELECT partition_id, record_offset, reason IS NULL AS is_valid, reason FROM reasons
-"""
-)
-
-
 def corrupt_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and unparseable records per broker partition and day."""
     return quality.corrupt_message_report(_decoded(spark, data_dir))
@@ -51,7 +26,7 @@ def corrupt_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
 CORRUPT_MESSAGE_REPORT_SQL = with_decoded(
     f"""
 SELECT partition_id, CAST(timezone('UTC', broker_time) AS DATE) AS broker_date, count(*) AS records,
-       count(*) FILTER (WHERE {_UNPARSEABLE_SQL}) AS unparseable
+       count(*) FILTER (WHERE {UNPARSEABLE_SQL}) AS unparseable
 FROM decoded GROUP BY 1, 2
 """
 )
