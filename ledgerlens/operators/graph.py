@@ -32,23 +32,33 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint: bo
     """(node, component) with component = the smallest node of the node's component.
 
     Each round every node takes the smallest label among itself and its
-    neighbours; rounds stop when no label changes.
+    neighbours, then jumps to its label's label (pointer jumping), so paths
+    shorten geometrically; rounds stop when no label changes. The edge list
+    is materialised once, and each round's labels are checkpointed.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
+    if checkpoint:
+        both = both.distinct().checkpoint()
+    labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.col("src"), F.min("dst")).alias("label"))
+    if checkpoint:
+        labels = labels.checkpoint()
     for _ in range(max_rounds):
         offers = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        updated = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        spread = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        parent = spread.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
+        jumped = spread.join(parent, spread["label"] == parent["_p"], "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
+        )
         if checkpoint:
-            updated = updated.checkpoint()
+            jumped = jumped.checkpoint()
         changed = (
-            updated.alias("n")
+            jumped.alias("n")
             .join(labels.alias("o"), "node")
             .where(F.col("n.label") != F.col("o.label"))
             .limit(1)
             .count()
         )
-        labels = updated
+        labels = jumped
         if changed == 0:
             break
     return labels.select("node", F.col("label").alias("component"))

@@ -144,16 +144,35 @@ def offset_gap_report(records: DataFrame, bucket_size: int = 1 << 20) -> DataFra
 
 # JSON type names of a well-formed invoice field, as schema_of_variant reports them.
 _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
+# Grammar of a well-formed payload: a flat JSON object with exactly the eleven
+# keys in wire order, text values as JSON strings, numbers as JSON numbers
+# (or NaN), any value possibly null.
+_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+_JSON_NUMBER = r"(?:-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|NaN|-?Infinity)"
+WELL_FORMED_PAYLOAD = (
+    r"^\s*\{"
+    + ",".join(
+        rf'\s*"{name}"\s*:\s*(?:{_JSON_STRING if name in INVOICE_STRING_FIELDS else _JSON_NUMBER}|null)\s*'
+        for name in INVOICE_FIELDS
+    )
+    + r"\}\s*$"
+)
 
 
 def payload_schema_drift(records: DataFrame) -> DataFrame:
     """Counts of unknown keys, missing keys and wrongly typed values in JSON-object payloads.
 
-    A bare NaN (which the decoder accepts as a number) is replaced by a number
-    token before the payload is parsed as a variant, so it counts as a number.
+    Payloads matching :data:`WELL_FORMED_PAYLOAD` cannot drift and skip the
+    detailed check; the others are parsed as variants and every top-level key
+    is checked. A bare NaN (which the decoder accepts as a number) is replaced
+    by a number token before that parse, so it counts as a number.
     """
-    text = F.regexp_replace(F.col("value").cast("string"), r"(:\s*)(-?Infinity|NaN)(\s*[,}])", "$1 0$3")
-    parsed = records.select(text.alias("_text"), F.try_parse_json(text).alias("_v")).where(
+    raw = F.col("value").cast("string")
+    suspect = records.select(raw.alias("_raw")).where(
+        F.col("_raw").isNotNull() & ~F.col("_raw").rlike(WELL_FORMED_PAYLOAD)
+    )
+    text = F.regexp_replace(F.col("_raw"), r"(:\s*)(-?Infinity|NaN)(\s*[,}])", "$1 0$3")
+    parsed = suspect.select(text.alias("_text")).select("_text", F.try_parse_json("_text").alias("_v")).where(
         F.col("_v").isNotNull() & F.json_object_keys("_text").isNotNull()
     )
     issues = []
@@ -162,12 +181,10 @@ def payload_schema_drift(records: DataFrame) -> DataFrame:
     unknown = F.filter(keys, lambda k: ~k.isin(*known))
     issues.append(F.transform(unknown, lambda k: F.struct(k.alias("key_name"), F.lit("unknown_key").alias("issue"))))
     for name in known:
-        value = F.variant_get(F.col("_v"), f"$.{name}", "variant")
-        kind = F.schema_of_variant(value)
+        kind = F.schema_of_variant(F.variant_get(F.col("_v"), f"$.{name}", "variant"))
         present = F.array_contains(keys, F.lit(name))
-        expected = F.lit("STRING") if name in INVOICE_STRING_FIELDS else None
         if name in INVOICE_STRING_FIELDS:
-            wrong = kind != expected
+            wrong = kind != F.lit("STRING")
         else:
             wrong = ~kind.rlike(_NUMBER_TYPES)
         issue = F.when(~present, F.lit("missing_key")).when(present & (kind != "VOID") & wrong, F.lit("wrong_type"))
