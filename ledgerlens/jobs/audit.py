@@ -36,7 +36,7 @@ def scored_lake_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_invoices(spark, data_dir).select(*SCORED_FIELDS)
 
 
-SCORED_INVOICES_SQL = with_scored(f"SELECT {_SCORED_COLS} FROM scored")
+SCORED_LAKE_ROWS_SQL = with_scored(f"SELECT {_SCORED_COLS} FROM scored")
 
 
 def lake_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
