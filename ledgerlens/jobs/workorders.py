@@ -24,8 +24,9 @@ def _cents(a: str, b: str) -> str:
     return f"CAST(round(CAST({a} AS DECIMAL(20,10)) * CAST({b} AS DECIMAL(20,10)), 2) AS DOUBLE)"
 
 
-def _work(spark: SparkSession, data_dir: str) -> DataFrame:
-    return billing.interventions_dedup(tables.interventions(spark, data_dir))
+def _work(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """De-duplicated work orders, restricted to ``columns`` when given."""
+    return billing.interventions_dedup(tables.interventions(spark, data_dir), columns or None)
 
 
 def interventions_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +139,7 @@ def intervention_event_encoding(spark: SparkSession, data_dir: str) -> DataFrame
 
 def intervention_duration_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work orders with a missing type or duration, or hours outside their type's range."""
-    return billing.duration_problems(_work(spark, data_dir))
+    return billing.duration_problems(_work(spark, data_dir, "intervention_type", "real_duration"))
 
 
 INTERVENTION_DURATION_CHECK_SQL = f"""
@@ -160,7 +161,9 @@ SELECT * FROM checked WHERE problem IS NOT NULL
 
 def contract_start_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work done before the subcontractor's contract started."""
-    return reconcile.contract_start_violations(_work(spark, data_dir), tables.subcontractors(spark, data_dir))
+    return reconcile.contract_start_violations(
+        _work(spark, data_dir, "subcontractor_id", "start_time"), tables.subcontractors(spark, data_dir)
+    )
 
 
 CONTRACT_START_VIOLATIONS_SQL = f"""
@@ -173,7 +176,9 @@ WHERE CAST(wo.start_time AS DATE) < s.contract_start_date
 
 def uninvoiced_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work orders for which no invoice was received."""
-    return reconcile.uninvoiced_interventions(_work(spark, data_dir), decoded_invoices(spark, data_dir))
+    return reconcile.uninvoiced_interventions(
+        _work(spark, data_dir, "subcontractor_id", "status", "start_time"), decoded_invoices(spark, data_dir)
+    )
 
 
 UNINVOICED_INTERVENTIONS_SQL = with_decoded(
@@ -204,7 +209,9 @@ GROUP BY invoice_id, intervention_id
 
 def failed_interventions_billed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed work orders that were invoiced anyway, with the amount billed."""
-    return reconcile.failed_interventions_billed(_work(spark, data_dir), decoded_invoices(spark, data_dir))
+    return reconcile.failed_interventions_billed(
+        _work(spark, data_dir, "subcontractor_id", "status"), decoded_invoices(spark, data_dir)
+    )
 
 
 FAILED_INTERVENTIONS_BILLED_SQL = with_decoded(
@@ -225,7 +232,9 @@ _BILLING_TIME_SQL = (
 
 def billed_before_work_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices dated before the work they bill had ended."""
-    return reconcile.billed_before_work_end(decoded_invoices(spark, data_dir), _work(spark, data_dir))
+    return reconcile.billed_before_work_end(
+        decoded_invoices(spark, data_dir), _work(spark, data_dir, "start_time", "real_duration")
+    )
 
 
 BILLED_BEFORE_WORK_END_SQL = with_decoded(
@@ -240,7 +249,9 @@ WHERE inv.billing_time < ends.end_time
 
 def invoice_intervention_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices whose work order is missing, belongs to another subcontractor or has other hours."""
-    return reconcile.reconcile_invoices(decoded_invoices(spark, data_dir), _work(spark, data_dir))
+    return reconcile.reconcile_invoices(
+        decoded_invoices(spark, data_dir), _work(spark, data_dir, "subcontractor_id", "real_duration")
+    )
 
 
 INVOICE_INTERVENTION_RECONCILIATION_SQL = with_decoded(
@@ -261,7 +272,9 @@ FROM ranked WHERE r IS NOT NULL GROUP BY invoice_id, intervention_id
 def invoice_repricing_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices whose expected amount disagrees with the work order priced at the contract rate."""
     return reconcile.reprice_invoices(
-        decoded_invoices(spark, data_dir), _work(spark, data_dir), tables.subcontractors(spark, data_dir)
+        decoded_invoices(spark, data_dir),
+        _work(spark, data_dir, "subcontractor_id", "real_duration"),
+        tables.subcontractors(spark, data_dir),
     )
 
 
@@ -317,7 +330,9 @@ GROUP BY raw_id, records
 
 def intervention_type_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly counts and mean score by kind of work."""
-    return reconcile.intervention_type_anomalies(scored_invoices(spark, data_dir), _work(spark, data_dir))
+    return reconcile.intervention_type_anomalies(
+        scored_invoices(spark, data_dir), _work(spark, data_dir, "intervention_type")
+    )
 
 
 INTERVENTION_TYPE_ANOMALIES_SQL = with_scored(
@@ -335,7 +350,9 @@ GROUP BY wo.intervention_type
 
 def technician_anomaly_ranking(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Top technicians by anomalous invoices on their work."""
-    return reconcile.technician_anomaly_ranking(scored_invoices(spark, data_dir), _work(spark, data_dir), k)
+    return reconcile.technician_anomaly_ranking(
+        scored_invoices(spark, data_dir), _work(spark, data_dir, "technician_id"), k
+    )
 
 
 TECHNICIAN_ANOMALY_RANKING_SQL = with_scored(
@@ -356,7 +373,9 @@ SELECT * FROM ranked WHERE rank <= 20 ORDER BY rank
 
 def technician_double_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of one technician's work orders whose working times overlap."""
-    return reconcile.technician_double_booking(_work(spark, data_dir))
+    return reconcile.technician_double_booking(
+        _work(spark, data_dir, "technician_id", "start_time", "real_duration")
+    )
 
 
 TECHNICIAN_DOUBLE_BOOKING_SQL = f"""

@@ -15,12 +15,21 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import as_decimal, product_cents, round_half_up
 from ledgerlens.operators.joins import broadcast_if_small
-from ledgerlens.schemas import INTERVENTION_FIELDS, INVOICE_FIELDS
+from ledgerlens.schemas import INVOICE_FIELDS
 
 
-def interventions_dedup(work: DataFrame) -> DataFrame:
-    """One row per intervention_id; redelivered copies are identical, any is kept."""
-    return work.dropDuplicates(["intervention_id"])
+def interventions_dedup(work: DataFrame, columns=None) -> DataFrame:
+    """One row per intervention_id (restricted to ``columns`` when given).
+
+    Redelivered copies of a work order are identical, so removing them is a
+    ``distinct`` after a shuffle on intervention_id: a hash aggregate with no
+    sort, whose output is already partitioned for joins on intervention_id.
+    Selecting only the needed columns first keeps the scan pruned.
+    """
+    if columns:
+        keep = ["intervention_id", *[c for c in columns if c != "intervention_id"]]
+        work = work.select(*keep)
+    return work.repartition("intervention_id").distinct()
 
 
 def end_time(start: str = "start_time", hours: str = "real_duration") -> Column:
@@ -155,7 +164,3 @@ def duration_problems(work: DataFrame, ranges: dict | None = None) -> DataFrame:
         work.select("intervention_id", "intervention_type", "real_duration", problem.alias("problem"))
         .where(F.col("problem").isNotNull())
     )
-
-
-def work_order_columns() -> list[str]:
-    return list(INTERVENTION_FIELDS)
