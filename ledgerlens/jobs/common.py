@@ -13,7 +13,7 @@ from ledgerlens.sources import tables
 
 def decoded_invoices(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """Every record of ``invoice_events`` decoded to the eleven invoice fields."""
-    return decode_invoices(tables.invoice_events(spark, data_dir), keep=keep)
+    return decode_invoices(tables.spread_if_few_splits(tables.invoice_events(spark, data_dir)), keep=keep)
 
 
 def scored_invoices(

@@ -22,15 +22,16 @@ def anomaly_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn planted anomaly labels from invoice numbers; predict the held-out invoices.
 
     Trains on records whose offset is not a multiple of five, saves the model
-    under the checkpoint root, logs held-out accuracy and per-class recall and
-    returns one predicted label per held-out record.
+    under the checkpoint root, stores and logs held-out accuracy and per-class
+    recall beside it, and returns one predicted label per held-out record.
     """
     examples = models.labelled_examples(decoded_invoices(spark, data_dir, keep=("partition_id", "record_offset")))
     held = F.col("record_offset") % HOLD_OUT_EVERY == 0
-    report = models.train_anomaly_classifier(
-        examples.where(~held), examples.where(held), f"{work_dir(spark, 'anomaly-classifier')}/model"
-    )
-    log.warning("anomaly classifier held-out metrics %s", json.dumps({"accuracy": report.accuracy, "recall": report.recall}))
+    folder = work_dir(spark, "anomaly-classifier")
+    report = models.train_anomaly_classifier(examples.where(~held), examples.where(held), f"{folder}/model")
+    metrics = {"accuracy": report.accuracy, "recall": report.recall}
+    spark.createDataFrame([(json.dumps(metrics),)], "metrics string").write.mode("overwrite").text(f"{folder}/metrics")
+    log.warning("anomaly classifier held-out metrics %s", json.dumps(metrics))
     predicted = report.model.transform(examples.where(held))
     return predicted.select("partition_id", "record_offset", "predicted_label")
 

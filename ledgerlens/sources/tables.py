@@ -32,3 +32,18 @@ def interventions(spark: SparkSession, folder: str) -> DataFrame:
 def subcontractors(spark: SparkSession, folder: str) -> DataFrame:
     """The contract dimension: one row per subcontractor."""
     return read_table(spark, folder, "subcontractors", SUBCONTRACTORS_SCHEMA)
+
+
+def spread_if_few_splits(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer splits than cores.
+
+    Decoding JSON is CPU-bound; a table stored as one large row group is read
+    by a single task. When the scan has fewer partitions than the default
+    parallelism the rows are redistributed round-robin before the decode; a
+    large table with many splits is left untouched, so no shuffle is added.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
