@@ -43,7 +43,7 @@ def billing_outlier_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_intervention_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subcontractors linked through jointly billed interventions, grouped into clusters."""
-    return graph.shared_intervention_clusters(scored_invoices(spark, data_dir))
+    return graph.shared_intervention_clusters(scored_invoices(spark, data_dir), work_dir(spark, "clusters"))
 
 
 SHARED_INTERVENTION_CLUSTERS_SQL = with_scored(

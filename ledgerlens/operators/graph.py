@@ -4,69 +4,76 @@ Two subcontractors are linked when both bill one intervention. Instead of
 emitting every pair of billers of an intervention, each biller is linked to
 the intervention's smallest biller (a star), which keeps the same connected
 components with one edge per biller. Components are found by iterative
-min-label propagation on DataFrames; lineage is cut with ``checkpoint()``
-each round, so long chains do not grow the plan.
+min-label propagation with pointer jumping on DataFrames; each round's
+labels are written to a table, so long chains do not grow the plan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
 def billing_links(scored: DataFrame) -> DataFrame:
-    """Star edges (src, dst) between subcontractors billing the same intervention."""
+    """Star edges (src, dst) between subcontractors billing the same intervention.
+
+    One aggregate per intervention collects its distinct billers (combined
+    map-side, so a heavily billed intervention costs one partial set per map
+    task); each biller is linked to the smallest one.
+    """
     billers = (
         scored.where(
             F.col("invoice_id").isNotNull() & F.col("intervention_id").isNotNull() & F.col("subcontractor_id").isNotNull()
         )
-        .select("intervention_id", "subcontractor_id")
-        .distinct()
+        .groupBy("intervention_id")
+        .agg(F.collect_set("subcontractor_id").alias("_billers"))
+        .where(F.size("_billers") > 1)
     )
-    hubs = billers.groupBy("intervention_id").agg(F.min("subcontractor_id").alias("_hub"))
-    edges = billers.join(hubs, "intervention_id").where(F.col("subcontractor_id") != F.col("_hub"))
-    return edges.select(F.col("_hub").alias("src"), F.col("subcontractor_id").alias("dst")).distinct()
+    edges = billers.select(F.array_min("_billers").alias("src"), F.explode("_billers").alias("dst"))
+    return edges.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint: bool = True) -> DataFrame:
+def connected_components(edges: DataFrame, folder: str, max_rounds: int = 100) -> DataFrame:
     """(node, component) with component = the smallest node of the node's component.
 
     Each round every node takes the smallest label among itself and its
     neighbours, then jumps to its label's label (pointer jumping), so paths
-    shorten geometrically; rounds stop when no label changes. The edge list
-    is materialised once, and each round's labels are checkpointed.
+    shorten geometrically. Each round's labels are written as a table under
+    ``folder`` (cutting the lineage), and the number of changed labels comes
+    from an ``observe`` metric of that same write, so a round is one job.
+    Rounds stop when no label changes.
     """
+    spark = edges.sparkSession
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    if checkpoint:
-        both = both.distinct().checkpoint()
+    both.distinct().write.parquet(f"{folder}/edges")
+    both = spark.read.parquet(f"{folder}/edges")
     labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.col("src"), F.min("dst")).alias("label"))
-    if checkpoint:
-        labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         offers = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
         spread = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
         parent = spread.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
         jumped = spread.join(parent, spread["label"] == parent["_p"], "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
         )
-        if checkpoint:
-            jumped = jumped.checkpoint()
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        previous = labels.select("node", F.col("label").alias("_old"))
+        flagged = jumped.join(previous, "node", "left").withColumn("_changed", F.col("label") != F.col("_old"))
+        observation = Observation(f"components-round-{round_no}")
+        path = f"{folder}/labels-{round_no}"
+        flagged.observe(observation, F.count_if(F.coalesce("_changed", F.lit(True))).alias("changed")).select(
+            "node", "label"
+        ).write.parquet(path)
+        labels = spark.read.parquet(path)
+        if observation.get["changed"] == 0:
             break
     return labels.select("node", F.col("label").alias("component"))
 
 
-def shared_intervention_clusters(scored: DataFrame) -> DataFrame:
-    """Linked subcontractors with their cluster id (smallest member) and cluster size."""
-    components = connected_components(billing_links(scored))
+def shared_intervention_clusters(scored: DataFrame, folder: str) -> DataFrame:
+    """Linked subcontractors with their cluster id (smallest member) and cluster size.
+
+    ``folder`` (under the shared checkpoint root) holds the per-round tables.
+    """
+    components = connected_components(billing_links(scored), folder)
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return components.join(sizes, "component").select(
         F.col("node").alias("subcontractor_id"), F.col("component").alias("cluster_id"), "cluster_size"

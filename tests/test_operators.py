@@ -137,12 +137,12 @@ def test_offset_gaps_match_brute_force(spark):
     assert got == want
 
 
-def test_clusters_match_brute_force(spark):
+def test_clusters_match_brute_force(spark, scratch):
     # Made-up billing links for the test: a chain, a star, a pair and a loner.
     links = [("I1", "S5"), ("I1", "S4"), ("I2", "S4"), ("I2", "S3"), ("I3", "S3"), ("I3", "S2"), ("I4", "S9"), ("I4", "S8"),
              ("I4", "S7"), ("I5", "SA"), ("I5", "SB"), ("I6", "SZ"), ("I7", "S2"), ("I7", "S1")]
     scored = spark.createDataFrame([(f"V{i}", iv, s) for i, (iv, s) in enumerate(links)], "invoice_id string, intervention_id string, subcontractor_id string")
-    got = {tuple(r) for r in graph.shared_intervention_clusters(scored).collect()}
+    got = {tuple(r) for r in graph.shared_intervention_clusters(scored, f"{scratch}/clusters").collect()}
     parent = {}
 
     def find(x):
