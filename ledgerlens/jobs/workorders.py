@@ -117,7 +117,7 @@ ANOMALY_INJECTION_SQL = f"WITH {_PRICED_SQL} {_INJECTED_SQL} SELECT * FROM injec
 
 def duplicate_injection(spark: SparkSession, data_dir: str, rate: float = 0.20, seed: int = 42) -> DataFrame:
     """Anomaly injection plus a second invoice for every row labelled duplicate."""
-    return billing.inject_duplicates(anomaly_injection(spark, data_dir, rate, seed))
+    return billing.inject_anomalies(intervention_invoices(spark, data_dir), rate, seed, emit_duplicates=True)
 
 
 DUPLICATE_INJECTION_SQL = (

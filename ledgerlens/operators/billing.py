@@ -96,12 +96,14 @@ def uniform_draw(seed: int, purpose: str, key: str = "intervention_id") -> Colum
 ANOMALY_LABELS = ("overbilling", "wrong_rate", "duplicate")
 
 
-def inject_anomalies(invoices: DataFrame, rate: float = 0.20, seed: int = 42) -> DataFrame:
+def inject_anomalies(invoices: DataFrame, rate: float = 0.20, seed: int = 42, emit_duplicates: bool = False) -> DataFrame:
     """Plant labelled faults in a share ``rate`` of invoices, reproducibly.
 
     A chosen row gets one of three equally likely labels: ``overbilling``
     (hours × 1.30-2.00), ``wrong_rate`` (rate × 1.20-1.80) or ``duplicate``
-    (values unchanged); its billed amount is then re-priced.
+    (values unchanged); its billed amount is then re-priced. With
+    ``emit_duplicates`` every ``duplicate`` row is also emitted a second time
+    (see :func:`inject_duplicates`), so duplicate detection has real twins.
     """
     chosen = F.col("intervention_id").isNotNull() & (uniform_draw(seed, "pick") < F.lit(float(rate)))
     slot = F.floor(uniform_draw(seed, "label") * 3)
@@ -123,7 +125,8 @@ def inject_anomalies(invoices: DataFrame, rate: float = 0.20, seed: int = 42) ->
             F.col("billed_amount")
         ),
     ).withColumn("anomaly_type", F.coalesce(F.col("_label"), F.col("anomaly_type")))
-    return out.select(*INVOICE_FIELDS)
+    injected = out.select(*INVOICE_FIELDS)
+    return inject_duplicates(injected) if emit_duplicates else injected
 
 
 def inject_duplicates(injected: DataFrame, suffix: str = "-D") -> DataFrame:
