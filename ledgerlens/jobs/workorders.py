@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.functions.encode import encode_interventions, encode_invoices
 from ledgerlens.jobs.common import decoded_invoices, scored_invoices, with_decoded, with_scored
 from ledgerlens.operators import billing, reconcile
+from ledgerlens.session import work_dir
 from ledgerlens.sources import tables
+from ledgerlens.sources.topic import write_messages_to_folder
 
 # Billing time stamped on invoices priced from work orders, unless given.
 DEFAULT_BILLED_AT = dt.datetime(2026, 7, 1, 0, 0, 0)
@@ -128,8 +130,15 @@ DUPLICATE_INJECTION_SQL = (
 
 
 def invoice_event_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Priced invoices encoded as JSON messages for the invoices topic."""
-    return encode_invoices(intervention_invoices(spark, data_dir))
+    """Priced invoices encoded as JSON messages for the invoices topic.
+
+    The messages are written to a folder of records under the checkpoint root
+    (``sources.topic.write_messages_to_kafka`` publishes to a broker instead)
+    and returned as stored.
+    """
+    folder = f"{work_dir(spark, 'invoice-messages')}/invoices"
+    write_messages_to_folder(encode_invoices(intervention_invoices(spark, data_dir)), folder)
+    return spark.read.parquet(folder)
 
 
 def intervention_event_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
