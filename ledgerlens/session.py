@@ -19,8 +19,34 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for a large cluster (hundreds of executors) reading the lake at tens
+# of terabytes and up: many shuffle partitions that adaptive execution
+# coalesces to ~256 MB each, 256 MB scan splits, skew splitting for hot keys,
+# and RocksDB for streaming state that outgrows executor memory (one entry per
+# intervention or payload). A streaming aggregate keeps one state store per
+# shuffle partition, fixed when its checkpoint is created, so these values
+# are not meant for a single local JVM.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "ledgerlens", conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the defaults above plus ``conf``."""
+    """Create (or reuse) a session with the defaults above plus ``conf``.
+
+    Pass ``conf=LARGE_CLUSTER_CONF`` (or merge it into your own settings) on a
+    large cluster.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
