@@ -101,7 +101,7 @@ def billed_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
 BILLED_VS_EXPECTED_SQL = with_scored(
     KPIS_CTE_SQL
     + "SELECT subcontractor_id, total_billed, total_expected FROM kpis "
-    + "ORDER BY total_billed DESC NULLS FIRST, subcontractor_id ASC NULLS FIRST"
+    + "ORDER BY round(total_billed, 2) DESC NULLS FIRST, subcontractor_id ASC NULLS FIRST"
 )
 
 
