@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -170,25 +170,44 @@ def serving_tables_write(spark: SparkSession, data_dir: str, at: dt.datetime = D
 SERVING_TABLES_WRITE_SQL = SERVING_TABLE_READ_SQL
 
 
-def _month_of_broker_time() -> Column:
-    day = F.date_from_unix_date(F.floor(F.unix_micros("broker_time") / F.lit(86_400_000_000)).cast("int"))
-    return F.date_format(day, "yyyy-MM")
+def month_ranges(start: dt.datetime, end: dt.datetime) -> list[tuple[str, dt.datetime, dt.datetime]]:
+    """Calendar months (UTC) covering [start, end], as (id, first instant, next month's first instant)."""
+    start, end = start.astimezone(dt.timezone.utc), end.astimezone(dt.timezone.utc)
+    current = dt.datetime(start.year, start.month, 1, tzinfo=dt.timezone.utc)
+    ranges = []
+    while current <= end:
+        following = dt.datetime(current.year + current.month // 12, current.month % 12 + 1, 1, tzinfo=dt.timezone.utc)
+        ranges.append((current.strftime("%Y-%m"), current, following))
+        current = following
+    return ranges
 
 
 def _increments(spark: SparkSession, data_dir: str):
-    scored = scored_invoices(spark, data_dir, keep=("broker_time",)).withColumn("_increment", _month_of_broker_time())
-    months = [r["_increment"] for r in scored.select("_increment").distinct().orderBy("_increment").collect()]
-    return scored, months
+    """Scored records and the monthly broker-time ranges that split them into increments.
+
+    Each increment is a half-open broker_time range, a predicate the Parquet
+    scan evaluates itself (row groups outside the month are skipped).
+    """
+    scored = scored_invoices(spark, data_dir, keep=("broker_time",))
+    bounds = tables.invoice_events(spark, data_dir).agg(F.min("broker_time"), F.max("broker_time")).first()
+    if bounds[0] is None:
+        return scored, []
+    return scored, month_ranges(bounds[0], bounds[1])
+
+
+def _slice(scored: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    return scored.where((F.col("broker_time") >= F.lit(start)) & (F.col("broker_time") < F.lit(end)))
 
 
 def kpi_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI table kept current by merging monthly slices of the lake into stored totals."""
     scored, months = _increments(spark, data_dir)
     table = incremental.StateTable(spark, work_dir(spark, "kpi-state"), incremental.KPI_STATE_SCHEMA)
-    for month in months:
-        incremental.merge_kpi_increment(table, f"month={month}", scored.where(scored["_increment"] == month))
+    for month, start, end in months:
+        incremental.merge_kpi_increment(table, f"month={month}", _slice(scored, start, end))
     if months:
-        incremental.merge_kpi_increment(table, f"month={months[0]}", scored.where(scored["_increment"] == months[0]))
+        month, start, end = months[0]
+        incremental.merge_kpi_increment(table, f"month={month}", _slice(scored, start, end))
     return incremental.publish_kpis(table.state())
 
 
@@ -199,12 +218,11 @@ def duplicate_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame
     """Duplicate-billing table kept current by merging monthly slices into per-intervention state."""
     scored, months = _increments(spark, data_dir)
     table = incremental.StateTable(spark, work_dir(spark, "duplicate-state"), incremental.DUPLICATE_STATE_SCHEMA)
-    for month in months:
-        incremental.merge_duplicate_increment(table, f"month={month}", scored.where(scored["_increment"] == month))
+    for month, start, end in months:
+        incremental.merge_duplicate_increment(table, f"month={month}", _slice(scored, start, end))
     if months:
-        incremental.merge_duplicate_increment(
-            table, f"month={months[0]}", scored.where(scored["_increment"] == months[0])
-        )
+        month, start, end = months[0]
+        incremental.merge_duplicate_increment(table, f"month={month}", _slice(scored, start, end))
     return incremental.publish_duplicates(table.state())
 
 

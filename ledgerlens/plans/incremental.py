@@ -54,7 +54,11 @@ DUPLICATE_STATE_SCHEMA = T.StructType(
 
 
 class StateTable:
-    """A versioned state table in ``folder`` with a log of merged increments."""
+    """A versioned state table in ``folder`` with a log of merged increments.
+
+    The log is metadata (one row per merged increment); it is read once per
+    merge to find the current version and whether the increment is new.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: T.StructType):
         self.spark = spark
@@ -71,27 +75,37 @@ class StateTable:
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
+    def _log_entries(self) -> list:
+        return self.log().select("increment_id", "version").collect()
+
     def current_version(self) -> int | None:
-        row = self.log().agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        versions = [row["version"] for row in self._log_entries()]
+        return max(versions) if versions else None
 
     def is_merged(self, increment_id: str) -> bool:
-        return self.log().where(F.col("increment_id") == increment_id).limit(1).count() > 0
+        return any(row["increment_id"] == increment_id for row in self._log_entries())
 
-    def state(self) -> DataFrame:
-        version = self.current_version()
+    def _read_version(self, version: int | None) -> DataFrame:
         if version is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/state/version={version}")
 
-    def commit(self, increment_id: str, new_state: DataFrame) -> int:
-        version = (self.current_version() or 0) + 1
-        new_state.write.mode("overwrite").parquet(f"{self.folder}/state/version={version}")
-        entry = self.spark.createDataFrame(
-            [(increment_id, version, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA
+    def state(self) -> DataFrame:
+        return self._read_version(self.current_version())
+
+    def merge(self, increment_id: str, merged_state) -> bool:
+        """Write ``merged_state(current_state)`` as the next version unless the increment is merged."""
+        entries = self._log_entries()
+        if any(row["increment_id"] == increment_id for row in entries):
+            return False
+        current = max((row["version"] for row in entries), default=None)
+        version = (current or 0) + 1
+        merged_state(self._read_version(current)).write.mode("overwrite").parquet(
+            f"{self.folder}/state/version={version}"
         )
+        entry = self.spark.createDataFrame([(increment_id, version, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA)
         entry.write.mode("append").parquet(self.log_path)
-        return version
+        return True
 
 
 def kpi_partials(scored: DataFrame) -> DataFrame:
@@ -166,15 +180,9 @@ def publish_duplicates(state: DataFrame, min_count: int = 2) -> DataFrame:
 
 def merge_kpi_increment(table: StateTable, increment_id: str, scored_slice: DataFrame) -> bool:
     """Merge one lake slice into the KPI state; False when it was merged before."""
-    if table.is_merged(increment_id):
-        return False
-    table.commit(increment_id, merge_kpi_state(table.state(), kpi_partials(scored_slice)))
-    return True
+    return table.merge(increment_id, lambda state: merge_kpi_state(state, kpi_partials(scored_slice)))
 
 
 def merge_duplicate_increment(table: StateTable, increment_id: str, scored_slice: DataFrame) -> bool:
     """Merge one lake slice into the per-intervention state; False when it was merged before."""
-    if table.is_merged(increment_id):
-        return False
-    table.commit(increment_id, merge_duplicate_state(table.state(), duplicate_partials(scored_slice)))
-    return True
+    return table.merge(increment_id, lambda state: merge_duplicate_state(state, duplicate_partials(scored_slice)))
