@@ -18,7 +18,6 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.schemas import INVOICE_NUMBER_FIELDS
 
 # Classes the classifier predicts; a null label means a clean invoice.
@@ -107,15 +106,17 @@ def billing_outliers(decoded_with_position: DataFrame, threshold: float = OUTLIE
     """Score invoices by how far their hours ratio, rate ratio and amount sit from
     their subcontractor's median, in robust standard deviations (IQR / 1.349).
 
-    The per-subcontractor quantiles come from one partial-aggregating pass;
-    the small statistics table is broadcast back after a size check.
+    The per-subcontractor quantiles come from one partial-aggregating pass.
+    The statistics table (one row per subcontractor) is joined back without a
+    separate size check, which would compute it twice; adaptive execution
+    broadcasts it once the aggregate stage has measured its actual size.
     """
     rows = with_features(decoded_with_position.where(complete_numbers()))
     feats = list(_MIN_SPREAD)
     stats = rows.groupBy("subcontractor_id").agg(
         *[F.percentile_approx(f, [0.25, 0.5, 0.75], 1000).alias(f"_q_{f}") for f in feats]
     )
-    stats = broadcast_if_small(stats.withColumnRenamed("subcontractor_id", "_sub"))
+    stats = stats.withColumnRenamed("subcontractor_id", "_sub")
     joined = rows.join(stats, rows["subcontractor_id"].eqNullSafe(stats["_sub"]), "left")
     zs = []
     for f in feats:
