@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -78,3 +79,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique sub-folder of the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scoped_conf(spark: SparkSession, settings: dict):
+    """Apply SQL settings for the duration of a block, then restore the previous values.
+
+    A streaming query copies the session's settings when it starts, so
+    starting it inside the block gives it these settings for its whole life.
+    """
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new streaming aggregation: twice the cluster's cores.
+
+    The count is fixed when the query's checkpoint is created, so it is sized
+    to the cluster rather than taken from a batch-oriented shuffle setting.
+    """
+    return max(8, 2 * spark.sparkContext.defaultParallelism)
