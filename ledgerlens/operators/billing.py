@@ -22,14 +22,15 @@ def interventions_dedup(work: DataFrame, columns=None) -> DataFrame:
     """One row per intervention_id (restricted to ``columns`` when given).
 
     Redelivered copies of a work order are identical, so removing them is a
-    ``distinct`` after a shuffle on intervention_id: a hash aggregate with no
-    sort, whose output is already partitioned for joins on intervention_id.
-    Selecting only the needed columns first keeps the scan pruned.
+    ``distinct``: a hash aggregate (no sort) that collapses copies map-side
+    before the shuffle, so even a work order delivered a huge number of times
+    costs one row per map task. Selecting only the needed columns first keeps
+    the scan pruned.
     """
     if columns:
         keep = ["intervention_id", *[c for c in columns if c != "intervention_id"]]
         work = work.select(*keep)
-    return work.repartition("intervention_id").distinct()
+    return work.distinct()
 
 
 def end_time(start: str = "start_time", hours: str = "real_duration") -> Column:

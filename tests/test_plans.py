@@ -43,3 +43,11 @@ def test_no_python_row_udfs(spark, sf_small):
     for job in (audit.subcontractor_kpis, audit.duplicate_invoices, workorders.technician_double_booking):
         text = _formatted(job(spark, sf_small))
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_work_order_copies_collapse_before_the_shuffle(spark, sf_small):
+    tree = _formatted(workorders.interventions_dedup(spark, sf_small)).split("\n\n")[0]
+    exchange = tree.index("Exchange")
+    # A final hash aggregate above the shuffle and a partial one below it, with no sort.
+    assert "HashAggregate" in tree[:exchange] and "HashAggregate" in tree[exchange:]
+    assert "SortAggregate" not in tree
