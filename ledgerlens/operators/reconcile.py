@@ -23,16 +23,25 @@ def _with_ids(decoded: DataFrame) -> DataFrame:
 
 
 def uninvoiced_interventions(work: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Work orders whose intervention_id appears on no invoice with an id."""
-    billed = _with_ids(decoded).select("intervention_id").where(F.col("intervention_id").isNotNull())
+    """Work orders whose intervention_id appears on no invoice with an id.
+
+    The billed ids are made distinct first (combined map-side), so an
+    intervention billed very many times is one row per map task on the
+    build side of the anti join.
+    """
+    billed = _with_ids(decoded).select("intervention_id").where(F.col("intervention_id").isNotNull()).distinct()
     return work.join(billed, "intervention_id", "left_anti").select(
         "intervention_id", "subcontractor_id", "status", "start_time"
     )
 
 
 def orphan_invoices(decoded: DataFrame, all_work: DataFrame) -> DataFrame:
-    """Invoices naming no known work order (null intervention_id included)."""
-    known = all_work.select("intervention_id").where(F.col("intervention_id").isNotNull())
+    """Invoices naming no known work order (null intervention_id included).
+
+    Known ids are made distinct first, so redelivered copies of a work order
+    collapse map-side before the anti join.
+    """
+    known = all_work.select("intervention_id").where(F.col("intervention_id").isNotNull()).distinct()
     orphans = _with_ids(decoded).join(known, "intervention_id", "left_anti")
     return orphans.groupBy("invoice_id", "intervention_id").agg(
         F.min("subcontractor_id").alias("subcontractor_id"), F.count(F.lit(1)).alias("records")
