@@ -82,3 +82,14 @@ def test_object_store_conf():
     conf = object_store_conf("http://store:9000", "key", "secret")
     assert conf["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
     assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
+
+
+def test_schema_check_fails_on_a_wrong_lake(spark, scratch):
+    from ledgerlens.jobs.lake import LakeSchemaError, describe_lake_schema
+
+    # A made-up lake whose score column has the wrong type.
+    spark.createDataFrame([("INV1", "1")], "invoice_id string, anomaly_score string").write.parquet(f"{scratch}/bad")
+    with pytest.raises(LakeSchemaError):
+        describe_lake_schema(spark, f"{scratch}/bad")
+    rows = describe_lake_schema(spark, f"{scratch}/bad", fail=False).collect()
+    assert [r["matches"] for r in rows] == [True, False]
