@@ -123,6 +123,7 @@ SELECT partition_id, record_offset, reason IS NULL AS is_valid, reason FROM reas
 
 
 def _audited(spark: SparkSession, data_dir: str, at: dt.datetime | None) -> tuple[str, DataFrame]:
+    """Stream the topic into a new lake, run the audit into a new serving database; (url, summary)."""
     lake = stream_topic_to_lake(spark, data_dir)
     url = derby_url(work_dir(spark, "serving"))
     return url, batch.run_audit(spark, lake, url, at)
@@ -135,8 +136,7 @@ def invoice_audit_batch(spark: SparkSession, data_dir: str, at: dt.datetime | No
 
 def serving_table_read(spark: SparkSession, data_dir: str, at: dt.datetime = DEFAULT_BATCH_TIME) -> DataFrame:
     """The KPI serving table as the batch audit last wrote it."""
-    url, summary = _audited(spark, data_dir, at)
-    summary.collect()
+    url, _ = _audited(spark, data_dir, at)
     return batch.read_serving_table(spark, url, "subcontractor_kpis")
 
 
@@ -147,8 +147,7 @@ SERVING_TABLE_READ_SQL = with_scored(
 
 def serving_preview(spark: SparkSession, data_dir: str, n: int = 10, table: str = "subcontractor_kpis") -> DataFrame:
     """The first ``n`` rows of a serving table, for a manual check after the batch run."""
-    url, summary = _audited(spark, data_dir, DEFAULT_BATCH_TIME)
-    summary.collect()
+    url, _ = _audited(spark, data_dir, DEFAULT_BATCH_TIME)
     stored = batch.read_serving_table(spark, url, table).drop(BATCH_TIMESTAMP)
     key = "subcontractor_id" if table == "subcontractor_kpis" else "intervention_id"
     return preview(stored, n, key)
