@@ -115,7 +115,11 @@ def kpi_rollup_zone_subcontractor(scored: DataFrame, contracts: DataFrame) -> Da
 
 
 def subcontractor_risk_percentile(kpis: DataFrame) -> DataFrame:
-    """Each subcontractor's mean score as a percentile: lower-scored share of the others."""
+    """Each subcontractor's mean score as a percentile: lower-scored share of the others.
+
+    The KPI table has one row per subcontractor id, so the single ordered
+    window it needs is small whatever the size of the lake.
+    """
     w = Window.orderBy("avg_anomaly_score")
     return kpis.select(
         "subcontractor_id", "avg_anomaly_score", F.percent_rank().over(w).alias("risk_percentile")
@@ -123,7 +127,12 @@ def subcontractor_risk_percentile(kpis: DataFrame) -> DataFrame:
 
 
 def top_overbilled_invoices(scored: DataFrame, k: int = 3) -> DataFrame:
-    """Per subcontractor, the ``k`` distinct invoices billed furthest above expected."""
+    """Per subcontractor, the ``k`` distinct invoices billed furthest above expected.
+
+    The distinct runs first and combines identical copies map-side, so a
+    heavily redelivered invoice costs one row per map task; the ranking then
+    keeps at most ``k`` rows per subcontractor in each task before the shuffle.
+    """
     rows = (
         scored.where(
             F.col("subcontractor_id").isNotNull()
