@@ -33,10 +33,22 @@ def interventions_dedup(work: DataFrame, columns=None) -> DataFrame:
     return work.distinct()
 
 
+# Range of timestamps that every client can represent (years 1 to 9999).
+_FIRST_TIME = "0001-01-01 00:00:00"
+_LAST_TIME = "9999-12-31 23:59:59.999999"
+
+
 def end_time(start: str = "start_time", hours: str = "real_duration") -> Column:
-    """start + hours, rounded to the nearest whole second (halves away from zero)."""
+    """start + hours, rounded to the nearest whole second (halves away from zero).
+
+    Null when the hours are null or not finite, or when the end would fall
+    outside years 1 to 9999.
+    """
     seconds = F.round(as_decimal(hours) * F.lit(3600), 0).cast("long")
-    return F.timestamp_add("SECOND", seconds, F.col(start))
+    end = F.timestamp_add("SECOND", seconds, F.col(start))
+    first = F.lit(_FIRST_TIME).cast("timestamp_ntz")
+    last = F.lit(_LAST_TIME).cast("timestamp_ntz")
+    return F.when((end >= first) & (end <= last), end)
 
 
 def intervention_end_time(work: DataFrame) -> DataFrame:

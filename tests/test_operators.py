@@ -79,12 +79,14 @@ def test_intervention_encoding_round_trip(spark, sf_small):
 
 def test_end_time_rounds_half_seconds_away_from_zero(spark):
     start = dt.datetime(2026, 1, 1, 8, 0, 0)
-    df = spark.createDataFrame([("a", start, 0.00125), ("b", start, -0.00125), ("c", start, None), ("d", start, 2.5)], "id string, start_time timestamp_ntz, real_duration double")
+    rows = [("a", start, 0.00125), ("b", start, -0.00125), ("c", start, None), ("d", start, 2.5), ("e", start, 1e9), ("f", start, float("nan"))]
+    df = spark.createDataFrame(rows, "id string, start_time timestamp_ntz, real_duration double")
     ends = {r["id"]: r["end_time"] for r in billing.intervention_end_time(df).collect()}
     assert ends["a"] == start + dt.timedelta(seconds=5)
     assert ends["b"] == start - dt.timedelta(seconds=5)
     assert ends["c"] is None
     assert ends["d"] == start + dt.timedelta(hours=2, minutes=30)
+    assert ends["e"] is None and ends["f"] is None
 
 
 def _work_rows():
