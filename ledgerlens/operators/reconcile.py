@@ -229,18 +229,23 @@ def technician_anomaly_ranking(scored: DataFrame, work: DataFrame, k: int = 20)
     )
 
 
-def technician_double_booking(work: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def technician_double_booking(work: DataFrame, bucket_seconds: int = 3600, max_bucketed_hours: float = 168.0) -> DataFrame:
     """Pairs of one technician's work orders whose [start, end) intervals overlap.
 
     A range join on time buckets: each job is listed under every bucket its
     interval covers, and matched against the jobs that start in that bucket.
     Two overlapping jobs always meet in the bucket where the later one starts,
-    so each pair is found exactly once and only jobs active in the same hour
-    are ever compared — never all pairs of a technician.
+    so each pair is found once, on the path of its earlier job, and only jobs
+    active in the same hour are compared, never all pairs of a technician.
+    Jobs longer than ``max_bucketed_hours`` (rare, and unbounded in length)
+    are not exploded into buckets; as the earlier job of a pair they are
+    joined directly with the jobs of the same technician that start inside
+    them.
     """
     jobs = (
         intervention_end_time(work)
         .where(F.col("real_duration").isNotNull() & (F.col("real_duration") > 0) & ~F.isnan("real_duration"))
+        .where(F.col("end_time").isNotNull())
         .select(
             "technician_id",
             "intervention_id",
@@ -249,25 +254,28 @@ def technician_double_booking(work: DataFrame, bucket_seconds: int = 3600) -> Da
         )
     )
     step = bucket_seconds * 1_000_000
-    covering = jobs.select(
-        F.col("technician_id").alias("_tech"),
-        F.col("intervention_id").alias("_id_a"),
-        F.col("_s").alias("_s_a"),
-        F.col("_e").alias("_e_a"),
-        F.explode(F.sequence(F.floor(F.col("_s") / step), F.floor((F.col("_e") - 1) / step))).alias("_bucket"),
-    )
-    starting = jobs.select(
-        F.col("technician_id").alias("_tech"),
-        F.col("intervention_id").alias("_id_b"),
-        F.col("_s").alias("_s_b"),
-        F.col("_e").alias("_e_b"),
-        F.floor(F.col("_s") / step).alias("_bucket"),
+    long_job = (F.col("_e") - F.col("_s")) > F.lit(int(max_bucketed_hours * 3_600_000_000))
+
+    def side(suffix: str, frame: DataFrame) -> DataFrame:
+        return frame.select(
+            F.col("technician_id").alias("_tech"),
+            F.col("intervention_id").alias(f"_id_{suffix}"),
+            F.col("_s").alias(f"_s_{suffix}"),
+            F.col("_e").alias(f"_e_{suffix}"),
+        )
+
+    covering = side("a", jobs.where(~long_job)).withColumn(
+        "_bucket", F.explode(F.sequence(F.floor(F.col("_s_a") / step), F.floor((F.col("_e_a") - 1) / step)))
     )
-    pairs = covering.join(starting, ["_tech", "_bucket"], "inner").where(
+    starting = side("b", jobs).withColumn("_bucket", F.floor(F.col("_s_b") / step))
+    overlaps = (
         (F.col("_id_a") != F.col("_id_b"))
         & (F.col("_s_b") < F.col("_e_a"))
         & ((F.col("_s_a") < F.col("_s_b")) | ((F.col("_s_a") == F.col("_s_b")) & (F.col("_id_a") < F.col("_id_b"))))
     )
+    bucketed = covering.join(starting, ["_tech", "_bucket"], "inner").where(overlaps).drop("_bucket")
+    long_pairs = side("a", jobs.where(long_job)).join(side("b", jobs), "_tech", "inner").where(overlaps)
+    pairs = bucketed.unionByName(long_pairs)
     overlap = (F.least("_e_a", "_e_b") - F.greatest("_s_a", "_s_b")) / 1_000_000
     return pairs.select(
         F.col("_tech").alias("technician_id"),

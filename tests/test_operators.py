@@ -93,7 +93,8 @@ def _work_rows():
     t0 = dt.datetime(2026, 3, 1, 8, 0, 0)
     h = dt.timedelta(hours=1)
     # Made-up work orders for the test, with odd rows: null, zero and negative
-    # hours, equal starts, nested and chained jobs, and jobs spanning midnight.
+    # hours, equal starts, nested and chained jobs, jobs spanning midnight, and
+    # jobs of several weeks that take the long-job path.
     return [
         ("I01", "T1", t0, 2.0),
         ("I02", "T1", t0 + h, 2.0),
@@ -108,6 +109,10 @@ def _work_rows():
         ("I11", "T2", t0 + 41 * h + dt.timedelta(minutes=30), 1.0),
         ("I12", "T3", t0, 2.0),
         ("I13", "T3", t0 + 2 * h, 2.0),
+        ("I14", "T4", t0, 400.0),
+        ("I15", "T4", t0 + 100 * h, 1.0),
+        ("I16", "T4", t0 + 100 * h, 500.0),
+        ("I17", "T4", t0 - 10 * h, 11.0),
     ]
 
 
