@@ -49,19 +49,19 @@ def connected_components(edges: DataFrame, folder: str, max_rounds: int = 100) -
     both = spark.read.parquet(f"{folder}/edges")
     labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.col("src"), F.min("dst")).alias("label"))
     for round_no in range(max_rounds):
-        offers = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        spread = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        offers = both.join(labels, both["src"] == labels["node"]).select(
+            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("_own")
+        )
+        own = labels.select("node", "label", F.col("label").alias("_own"))
+        spread = own.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"), F.max("_own").alias("_old"))
         parent = spread.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
         jumped = spread.join(parent, spread["label"] == parent["_p"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
+            "node", "_old", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
         )
-        previous = labels.select("node", F.col("label").alias("_old"))
-        flagged = jumped.join(previous, "node", "left").withColumn("_changed", F.col("label") != F.col("_old"))
         observation = Observation(f"components-round-{round_no}")
         path = f"{folder}/labels-{round_no}"
-        flagged.observe(observation, F.count_if(F.coalesce("_changed", F.lit(True))).alias("changed")).select(
-            "node", "label"
-        ).write.parquet(path)
+        changed = F.count_if(F.col("_old").isNull() | (F.col("label") != F.col("_old"))).alias("changed")
+        jumped.observe(observation, changed).select("node", "label").write.parquet(path)
         labels = spark.read.parquet(path)
         if observation.get["changed"] == 0:
             break
