@@ -93,3 +93,19 @@ def test_schema_check_fails_on_a_wrong_lake(spark, scratch):
         describe_lake_schema(spark, f"{scratch}/bad")
     rows = describe_lake_schema(spark, f"{scratch}/bad", fail=False).collect()
     assert [r["matches"] for r in rows] == [True, False]
+
+
+def test_validation_routes_every_record_once(spark, sf_small, scratch):
+    from ledgerlens.jobs.common import decoded_invoices
+
+    decoded = decoded_invoices(spark, sf_small, keep=("partition_id", "record_offset", "broker_time", "value"))
+    status = batch.validate_and_route(spark, decoded, f"{scratch}/staging", f"{scratch}/lake", f"{scratch}/quarantine")
+    lake = spark.read.parquet(f"{scratch}/lake")
+    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    total = decoded.count()
+    assert status.count() == total
+    assert lake.count() == status.where("is_valid").count()
+    assert quarantine.count() == status.where("NOT is_valid").count()
+    assert lake.count() + quarantine.count() == total
+    assert quarantine.where("reason IS NULL").count() == 0
+    assert lake.columns[:3] == ["invoice_id", "intervention_id", "subcontractor_id"]
