@@ -19,13 +19,13 @@ def lake_scan(spark: SparkSession, path: str, schema=SCORED_SCHEMA) -> DataFrame
     return spark.read.schema(schema).parquet(path)
 
 
-def has_files(spark: SparkSession, path: str, glob: str = "*") -> bool:
+def has_files(spark: SparkSession, path: str, glob: str = "*", recursive: bool = True) -> bool:
     """True when ``path`` exists and holds at least one (non-hidden) file matching ``glob``."""
     try:
         listing = (
             spark.read.format("binaryFile")
             .option("pathGlobFilter", glob)
-            .option("recursiveFileLookup", "true")
+            .option("recursiveFileLookup", "true" if recursive else "false")
             .load(path)
             .select("path")
         )
@@ -34,6 +34,16 @@ def has_files(spark: SparkSession, path: str, glob: str = "*") -> bool:
         return False
 
 
+def lake_has_data(spark: SparkSession, lake: str) -> bool:
+    """True when the lake holds a file sink commit log or Parquet files at its top level.
+
+    Only the small ``_spark_metadata`` folder and the top level are listed,
+    never the whole lake.
+    """
+    root = lake.rstrip("/")
+    return has_files(spark, f"{root}/_spark_metadata") or has_files(spark, root, "*.parquet", recursive=False)
+
+
 class StaleLakeError(RuntimeError):
     """A non-empty lake paired with a fresh checkpoint would silently skip batches."""
 
@@ -44,7 +54,7 @@ def check_lake_checkpoint(spark: SparkSession, lake: str, checkpoint: str) -> No
     The file sink skips batch ids already present in the lake's log, so a new
     checkpoint over an old lake would drop the first batches of the new run.
     """
-    if has_files(spark, lake, "*.parquet") and not has_files(spark, f"{checkpoint.rstrip('/')}/commits"):
+    if lake_has_data(spark, lake) and not has_files(spark, f"{checkpoint.rstrip('/')}/commits"):
         raise StaleLakeError(
             f"lake {lake} already holds data but checkpoint {checkpoint} has no commits; "
             "use the lake's own checkpoint or a fresh lake folder"
