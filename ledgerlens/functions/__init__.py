@@ -1,0 +1 @@
+"""Column functions: decode of broker records, the billing rules, money arithmetic, JSON encoders."""

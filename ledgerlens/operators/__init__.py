@@ -1,0 +1 @@
+"""DataFrame operators: audit aggregates, panels, analytics, data quality, reconciliation, billing, graph, models."""

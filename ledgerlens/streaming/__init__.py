@@ -1,0 +1 @@
+"""Structured Streaming: the scoring stream and the stateful invoice streams."""
