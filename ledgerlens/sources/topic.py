@@ -76,9 +76,22 @@ def topic_table_stream(
     return reader.parquet(folder)
 
 
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names one file rather than a folder of files."""
+    listed = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+    return len(listed) == 1 and listed[0]["path"].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1])
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files_per_trigger: int | None = None):
-    """Stream the table ``<data_dir>/<name>.parquet`` (a file or a folder of files)."""
-    return topic_table_stream(spark, data_dir, f"{name}.parquet", max_files_per_trigger, schema)
+    """Stream the table ``<data_dir>/<name>.parquet``, stored as one file or as a folder of files.
+
+    A file stream source watches folders, so a table stored as a single file
+    is streamed from its parent folder with a file-name filter.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if _is_single_file(spark, path):
+        return topic_table_stream(spark, data_dir, f"{name}.parquet", max_files_per_trigger, schema)
+    return topic_table_stream(spark, path, "*.parquet", max_files_per_trigger, schema)
 
 
 def write_topic_segments(records: DataFrame, folder: str, segments: int) -> None:
