@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,17 +24,25 @@ def anomaly_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Trains on records whose offset is not a multiple of five, saves the model
     under the checkpoint root, stores and logs held-out accuracy and per-class
-    recall beside it, and returns one predicted label per held-out record.
+    recall beside it, writes the held-out predictions there too and returns
+    them: one predicted label per held-out record.
     """
     examples = models.labelled_examples(decoded_invoices(spark, data_dir, keep=("partition_id", "record_offset")))
+    # Training makes several passes (label index, tree metadata, training input,
+    # evaluation); keeping the decoded examples avoids re-parsing the JSON each time.
+    examples = examples.persist(StorageLevel.MEMORY_AND_DISK)
     held = F.col("record_offset") % HOLD_OUT_EVERY == 0
     folder = work_dir(spark, "anomaly-classifier")
-    report = models.train_anomaly_classifier(examples.where(~held), examples.where(held), f"{folder}/model")
-    metrics = {"accuracy": report.accuracy, "recall": report.recall}
-    spark.createDataFrame([(json.dumps(metrics),)], "metrics string").write.mode("overwrite").text(f"{folder}/metrics")
-    log.warning("anomaly classifier held-out metrics %s", json.dumps(metrics))
-    predicted = report.model.transform(examples.where(held))
-    return predicted.select("partition_id", "record_offset", "predicted_label")
+    try:
+        report = models.train_anomaly_classifier(examples.where(~held), examples.where(held), f"{folder}/model")
+        metrics = {"accuracy": report.accuracy, "recall": report.recall}
+        spark.createDataFrame([(json.dumps(metrics),)], "metrics string").write.mode("overwrite").text(f"{folder}/metrics")
+        log.warning("anomaly classifier held-out metrics %s", json.dumps(metrics))
+        predictions = report.model.transform(examples.where(held)).select("partition_id", "record_offset", "predicted_label")
+        predictions.write.parquet(f"{folder}/predictions")
+    finally:
+        examples.unpersist()
+    return spark.read.parquet(f"{folder}/predictions")
 
 
 def billing_outlier_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,19 +70,28 @@ class ClassifierReport:
     recall: dict
 
 
+def confusion_counts(predictions: DataFrame) -> dict:
+    """(true class, predicted class) -> count, from one aggregate over the predictions."""
+    cells = predictions.groupBy("label_name", "predicted_label").count().collect()
+    return {(row["label_name"], row["predicted_label"]): row["count"] for row in cells}
+
+
 def train_anomaly_classifier(train: DataFrame, held_out: DataFrame, model_path: str | None = None) -> ClassifierReport:
-    """Fit on ``train``, save the model to ``model_path`` and measure it on ``held_out``."""
+    """Fit on ``train``, save the model to ``model_path`` and measure it on ``held_out``.
+
+    Accuracy and per-class recall come from a single confusion-matrix
+    aggregate (at most 3 x 3 cells) over the held-out predictions.
+    """
     model = anomaly_classifier().fit(train)
     if model_path:
         model.write().overwrite().save(model_path)
-    scored = model.transform(held_out)
-    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction")
-    accuracy = evaluator.evaluate(scored, {evaluator.metricName: "accuracy"})
+    counts = confusion_counts(model.transform(held_out))
+    total = sum(counts.values())
+    accuracy = sum(n for (truth, guess), n in counts.items() if truth == guess) / total if total else 0.0
     recall = {}
-    for index, name in enumerate(sorted(CLASSES)):
-        recall[name] = evaluator.evaluate(
-            scored, {evaluator.metricName: "recallByLabel", evaluator.metricLabel: float(index)}
-        )
+    for name in sorted(CLASSES):
+        actual = sum(n for (truth, _), n in counts.items() if truth == name)
+        recall[name] = counts.get((name, name), 0) / actual if actual else 0.0
     return ClassifierReport(model, accuracy, recall)
 
 
