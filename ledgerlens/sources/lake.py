@@ -68,13 +68,19 @@ def lake_sink(
     trigger: dict | None = None,
     query_name: str | None = None,
     partition_by: tuple[str, ...] = (),
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Append a streaming frame to a Parquet folder, committing through ``checkpoint``.
 
     ``trigger`` takes the keyword form of ``DataStreamWriter.trigger``, e.g.
     ``{"processingTime": "30 seconds"}`` or ``{"availableNow": True}``; the
-    default is Spark's as-fast-as-possible micro-batches.
+    default is Spark's as-fast-as-possible micro-batches. ``files_per_batch``
+    merges each micro-batch into at most that many files (no shuffle), so
+    frequent small batches from many broker partitions do not flood the lake
+    with small files.
     """
+    if files_per_batch:
+        stream = stream.coalesce(files_per_batch)
     writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

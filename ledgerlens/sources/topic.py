@@ -20,15 +20,19 @@ def kafka_options(
     starting: str = "latest",
     fail_on_data_loss: bool = False,
     extra: dict | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> dict:
     """Options of the Kafka source: one topic; a new query skips the backlog
-    unless ``starting`` says otherwise; lost offsets do not stop the stream."""
+    unless ``starting`` says otherwise; lost offsets do not stop the stream;
+    ``max_offsets_per_trigger`` bounds the records of one micro-batch."""
     opts = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting,
         "failOnDataLoss": "true" if fail_on_data_loss else "false",
     }
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     opts.update(extra or {})
     return opts
 
@@ -52,9 +56,11 @@ def kafka_source(
     starting: str = "latest",
     fail_on_data_loss: bool = False,
     extra: dict | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """A stream of the topic's records (needs the spark-sql-kafka package)."""
-    reader = spark.readStream.format("kafka").options(**kafka_options(servers, topic, starting, fail_on_data_loss, extra))
+    options = kafka_options(servers, topic, starting, fail_on_data_loss, extra, max_offsets_per_trigger)
+    reader = spark.readStream.format("kafka").options(**options)
     return from_kafka_layout(reader.load())
 
 

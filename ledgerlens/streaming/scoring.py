@@ -32,6 +32,7 @@ def run_scoring(
     trigger: dict | None = None,
     rules: Sequence[Rule] = DEFAULT_RULES,
     query_name: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start the scoring stream from ``records`` into ``lake``.
 
@@ -39,7 +40,7 @@ def run_scoring(
     no commits (that pairing would silently skip batches).
     """
     check_lake_checkpoint(spark, lake, checkpoint)
-    return lake_sink(scored_stream(records, rules), lake, checkpoint, trigger, query_name)
+    return lake_sink(scored_stream(records, rules), lake, checkpoint, trigger, query_name, files_per_batch=files_per_batch)
 
 
 def resume_scoring(
@@ -49,6 +50,7 @@ def resume_scoring(
     checkpoint: str,
     trigger: dict | None = None,
     rules: Sequence[Rule] = DEFAULT_RULES,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Restart the scoring stream on its own checkpoint and lake after a stop."""
-    return run_scoring(spark, records, lake, checkpoint, trigger, rules)
+    return run_scoring(spark, records, lake, checkpoint, trigger, rules, files_per_batch=files_per_batch)

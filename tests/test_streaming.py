@@ -74,6 +74,17 @@ def test_guard_refuses_old_lake_with_new_checkpoint(spark, topic, scratch):
         run_scoring(spark, topic_table_stream(spark, topic), lake, f"{scratch}/ck2", NOW)
 
 
+def test_files_per_batch_bounds_lake_files(spark, topic, scratch):
+    q = run_scoring(spark, topic_table_stream(spark, topic), f"{scratch}/lake", f"{scratch}/ck", NOW, files_per_batch=1)
+    q.awaitTermination()
+    files = [f for f in spark.read.parquet(f"{scratch}/lake").inputFiles() if f.endswith(".parquet")]
+    assert len(files) == 1
+
+
+def test_kafka_batch_bound_option():
+    assert kafka_options("broker:9092", max_offsets_per_trigger=50000)["maxOffsetsPerTrigger"] == "50000"
+
+
 def test_kafka_options():
     opts = kafka_options("broker:9092")
     assert opts == {
