@@ -49,12 +49,16 @@ def main(argv=None) -> int:
         parser.error("job, data_dir and output are required")
     if args.job not in jobs:
         parser.error(f"unknown job {args.job}; use --list")
+    from pyspark.sql import SparkSession
+
     from ledgerlens.session import build_session
 
+    existing = SparkSession.getActiveSession()
     spark = build_session(args.master, f"ledgerlens-{args.job}")
     result = jobs[args.job](spark, args.data_dir)
     result.write.mode("errorifexists").format(args.format).save(args.output)
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 
