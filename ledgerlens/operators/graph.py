@@ -41,7 +41,8 @@ def connected_components(edges: DataFrame, folder: str, max_rounds: int = 100) -
     shorten geometrically. Each round's labels are written as a table under
     ``folder`` (cutting the lineage), and the number of changed labels comes
     from an ``observe`` metric of that same write, so a round is one job.
-    Rounds stop when no label changes.
+    Rounds stop when no label changes; not converging within ``max_rounds``
+    raises rather than returning unfinished labels.
     """
     spark = edges.sparkSession
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -65,6 +66,8 @@ def connected_components(edges: DataFrame, folder: str, max_rounds: int = 100) -
         labels = spark.read.parquet(path)
         if observation.get["changed"] == 0:
             break
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))
 
 
