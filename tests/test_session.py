@@ -21,4 +21,4 @@ def test_scoped_conf_restores_previous_values(spark):
 
 
 def test_state_partitions_follow_the_cluster(spark):
-    assert state_partitions(spark) == max(8, 2 * spark.sparkContext.defaultParallelism)
+    assert state_partitions(spark) == min(4096, max(8, 2 * spark.sparkContext.defaultParallelism))
