@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.decode import billing_day, billing_month, billing_time, ntz_epoch_micros
 from ledgerlens.operators.audit import duplicate_invoices
 from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.schemas import INVOICE_FIELDS
 
 
 def overbilling_exposure(scored: DataFrame) -> DataFrame:
@@ -129,7 +130,8 @@ def subcontractor_risk_percentile(kpis: DataFrame) -> DataFrame:
 def top_overbilled_invoices(scored: DataFrame, k: int = 3) -> DataFrame:
     """Per subcontractor, the ``k`` distinct invoices billed furthest above expected.
 
-    The distinct runs first and combines identical copies map-side, so a
+    The distinct runs first, over the eleven invoice fields (the flags and
+    score are functions of them), and combines identical copies map-side, so a
     heavily redelivered invoice costs one row per map task; the ranking then
     keeps at most ``k`` rows per subcontractor in each task before the shuffle.
     """
@@ -140,6 +142,7 @@ def top_overbilled_invoices(scored: DataFrame, k: int = 3) -> DataFrame:
             & F.col("billed_amount").isNotNull()
             & F.col("expected_amount").isNotNull()
         )
+        .select(*INVOICE_FIELDS)
         .distinct()
         .select(
             "subcontractor_id",
