@@ -51,3 +51,18 @@ def test_work_order_copies_collapse_before_the_shuffle(spark, sf_small):
     # A final hash aggregate above the shuffle and a partial one below it, with no sort.
     assert "HashAggregate" in tree[:exchange] and "HashAggregate" in tree[exchange:]
     assert "SortAggregate" not in tree
+
+
+def _analyzed(df) -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(extended=True)
+    return buf.getvalue().split("== Analyzed Logical Plan ==")[1].split("== Optimized Logical Plan ==")[0]
+
+
+def test_broadcast_only_within_the_row_bound(spark):
+    from ledgerlens.operators.joins import broadcast_if_small
+
+    dim = spark.range(10).withColumnRenamed("id", "k")
+    assert "broadcast" in _analyzed(broadcast_if_small(dim, max_rows=10)).lower()
+    assert "broadcast" not in _analyzed(broadcast_if_small(dim, max_rows=9)).lower()
