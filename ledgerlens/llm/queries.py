@@ -6,11 +6,16 @@ and the other tables that a job names.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.lines import remove_repeated_lines
 from ledgerlens.llm.phrase_index import contamination
 from ledgerlens.llm.substrings import remove_repeated_passages
+from ledgerlens.llm.token_counts import count_tokens
+from ledgerlens.llm.top_k import exact_top_k
 from ledgerlens.sources.tables import read_table
 
 
@@ -31,3 +36,21 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 35 words or more that also occur elsewhere."""
     kept = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, without runs of three or more lines that already stood in an earlier document."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Size of each document in bytes and tokens, and whether it is over a context of 2,048 tokens."""
+    tokenizer = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def exact_top_k_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors, by inner product, of every hundredth vector of ``embeddings``."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return exact_top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
