@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.byte_bpe import decode, encode, read_ranks
 from ledgerlens.llm.lines import remove_repeated_lines
 from ledgerlens.llm.phrase_index import contamination
 from ledgerlens.llm.substrings import remove_repeated_passages
@@ -54,3 +55,12 @@ def exact_top_k_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors, by inner product, of every hundredth vector of ``embeddings``."""
     vectors = read_table(spark, data_dir, "embeddings")
     return exact_top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document by a byte-level BPE vocabulary and decode it again, as digests."""
+    ranks = read_ranks(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    decoded = decode(encode(read_table(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
