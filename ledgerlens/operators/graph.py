@@ -3,9 +3,9 @@
 Two subcontractors are linked when both bill one intervention. Instead of
 emitting every pair of billers of an intervention, each biller is linked to
 the intervention's smallest biller (a star), which keeps the same connected
-components with one edge per biller. Components are found by iterative
-min-label propagation with pointer jumping on DataFrames; each round's
-labels are written to a table, so long chains do not grow the plan.
+components with one edge per biller. Components are then found by joining
+every node to ever smaller neighbours until all point to the smallest; each
+round's edges are written to a table, so long chains do not grow the plan.
 """
 
 from __future__ import annotations
@@ -33,42 +33,49 @@ def billing_links(scored: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, folder: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     """(node, component) with component = the smallest node of the node's component.
 
-    Each round every node takes the smallest label among itself and its
-    neighbours, then jumps to its label's label (pointer jumping), so paths
-    shorten geometrically. Each round's labels are written as a table under
-    ``folder`` (cutting the lineage), and the number of changed labels comes
-    from an ``observe`` metric of that same write, so a round is one job.
-    Rounds stop when no label changes; not converging within ``max_rounds``
-    raises rather than returning unfinished labels.
+    ``edges`` has the columns ``src`` and ``dst``. Rounds alternate two steps
+    that keep the components: every node links its larger neighbours to the
+    smallest one around it, then every node links itself and its smaller
+    neighbours to the smallest of them. The rounds needed grow with the
+    logarithm of the longest path, and they end when a round changes nothing.
+    Each round writes its edges under ``folder`` and reads them back.
     """
     spark = edges.sparkSession
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both.distinct().write.parquet(f"{folder}/edges")
-    both = spark.read.parquet(f"{folder}/edges")
-    labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.col("src"), F.min("dst")).alias("label"))
-    for round_no in range(max_rounds):
-        offers = both.join(labels, both["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("_own")
-        )
-        own = labels.select("node", "label", F.col("label").alias("_own"))
-        spread = own.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"), F.max("_own").alias("_old"))
-        parent = spread.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = spread.join(parent, spread["label"] == parent["_p"], "left").select(
-            "node", "_old", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
-        )
+    larger, smaller = F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    links = edges.where(F.col("src") != F.col("dst")).select(larger, smaller).distinct()
+    before, round_no = None, 0
+    while True:
         observation = Observation(f"components-round-{round_no}")
-        path = f"{folder}/labels-{round_no}"
-        changed = F.count_if(F.col("_old").isNull() | (F.col("label") != F.col("_old"))).alias("changed")
-        jumped.observe(observation, changed).select("node", "label").write.parquet(path)
-        labels = spark.read.parquet(path)
-        if observation.get["changed"] == 0:
+        state = [F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("src", "dst")).alias("digest")]
+        path = f"{folder}/links-{round_no}"
+        links.observe(observation, *state).write.parquet(path)
+        links = spark.read.schema(links.schema).parquet(path)
+        now = observation.get
+        if now == before:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+        before, round_no = now, round_no + 1
+        links = _link_smaller(_link_larger(links))
+    roots = links.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
+    return links.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(roots)
+
+
+def _link_larger(links: DataFrame) -> DataFrame:
+    """Every node's larger neighbours, linked to the smallest node among it and all its neighbours."""
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    smallest = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("smallest"))
+    larger = both.where(F.col("dst") > F.col("src")).join(smallest, "src")
+    return larger.select(F.col("dst").alias("src"), F.col("smallest").alias("dst")).distinct()
+
+
+def _link_smaller(links: DataFrame) -> DataFrame:
+    """Every node and its smaller neighbours, linked to the smallest of those neighbours."""
+    smallest = links.groupBy("src").agg(F.min("dst").alias("smallest"))
+    own = smallest.select("src", F.col("smallest").alias("dst"))
+    others = links.join(smallest, "src").where(F.col("dst") != F.col("smallest"))
+    return own.unionByName(others.select(F.col("dst").alias("src"), F.col("smallest").alias("dst"))).distinct()
 
 
 def shared_intervention_clusters(scored: DataFrame, folder: str) -> DataFrame:
