@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.byte_bpe import decode, encode, read_ranks
 from ledgerlens.llm.lines import remove_repeated_lines
+from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.phrase_index import contamination
 from ledgerlens.llm.substrings import remove_repeated_passages
 from ledgerlens.llm.token_counts import count_tokens
@@ -64,3 +65,9 @@ def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = Non
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of every document, and with how many documents it shares 80 % of its 5-grams."""
+    joined = near_duplicates(read_table(spark, data_dir, "documents"))
+    return joined.select("document.doc_id", "class_id", "n_links")
