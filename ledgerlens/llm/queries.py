@@ -15,6 +15,7 @@ from ledgerlens.llm.byte_bpe import decode, encode, read_ranks
 from ledgerlens.llm.lines import remove_repeated_lines
 from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.phrase_index import contamination
+from ledgerlens.llm.quality import judge_documents, train_quality_model
 from ledgerlens.llm.substrings import remove_repeated_passages
 from ledgerlens.llm.token_counts import count_tokens
 from ledgerlens.llm.top_k import exact_top_k
@@ -71,3 +72,11 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates of every document, and with how many documents it shares 80 % of its 5-grams."""
     joined = near_duplicates(read_table(spark, data_dir, "documents"))
     return joined.select("document.doc_id", "class_id", "n_links")
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is fit for training, by its text and by its source and language."""
+    documents = read_table(spark, data_dir, "documents")
+    model = train_quality_model(documents, read_table(spark, data_dir, "labels"))
+    judged = judge_documents(documents, model, host=F.col("source"), path=F.col("lang"))
+    return judged.select("doc_id", "source", "evidence", "site_rate", "bad_probability", "keep")
