@@ -65,7 +65,9 @@ def train_quality_model(
         gain = F.col("hits") * F.log(own / rate)
         rest = F.col("n") - F.col("hits")
         gain = 2 * (gain + F.when(rest > 0, rest * F.log((1 - own) / (1 - rate))).otherwise(0))
-        telling = counts.where((F.col("hits") >= 4) & (own > 0.5)).withColumn("gain", gain).where("gain > 16")
+        # The more words there are, the more of them look telling by chance.
+        least = 1.3 * np.log(max(2, counts.count()))
+        telling = counts.where((F.col("hits") >= 3) & (own > 0.5)).withColumn("gain", gain).where(F.col("gain") > float(least))
         best = [r.word for r in telling.orderBy(F.desc("gain"), "word").limit(1000).collect()]
         lexicon = np.sort(np.array(best, np.int64).view(np.uint64))
         rows = sample.select("bad", "words", "shape").toArrow()

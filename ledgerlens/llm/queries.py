@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.byte_bpe import decode, encode, read_ranks
+from ledgerlens.llm.html_text import extract_text, train_node_model
 from ledgerlens.llm.lines import remove_repeated_lines
 from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.phrase_index import contamination
@@ -80,3 +81,10 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_quality_model(documents, read_table(spark, data_dir, "labels"))
     judged = judge_documents(documents, model, host=F.col("source"), path=F.col("lang"))
     return judged.select("doc_id", "source", "evidence", "site_rate", "bad_probability", "keep")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page in ``pages``, without menus, adverts and other boilerplate."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = extract_text(pages, train_node_model(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
