@@ -1,24 +1,21 @@
 """Byte-level BPE: encode texts by a rank file and decode the ids again.
 
-Texts are split into words, and each distinct word of a block of documents is
-encoded once: Spark's higher-order functions fold its bytes, merging in each
-step the neighbouring pieces whose concatenation has the lowest rank. The
-ranks are a constant in the plan. No step shuffles.
+Spark splits the texts into words, and each distinct word of a batch of
+documents is encoded once: its bytes are folded, merging in each step the
+neighbouring pieces whose concatenation has the lowest rank. No step shuffles.
 """
 
 from __future__ import annotations
 
 import base64
 import heapq
-import json
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,10 +26,8 @@ SPLIT = (
 ).replace("SPACE", _SPACE)
 _PYTHON_SPLIT = regex.sub(r"\\x\{([0-9a-f]+)\}", lambda m: chr(int(m[1], 16)), SPLIT)
 
-# Ranks are looked up in this many small maps, because Spark searches a map from its start.
-_MAPS = 1 << 16
-# The fold takes time that grows with the square of a word's length, so longer ones use a queue.
-_LONG_WORD = 256
+# Scanning all pairs takes time that grows with the square of a word's length, so longer ones use a queue.
+_LONG_WORD = 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -53,22 +48,6 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_
     words = F.when(~text.rlike(r"\p{Cn}"), F.regexp_extract_all(text, F.lit(SPLIT), F.lit(0)))
     split = documents.select(F.col(id_column).alias("id"), text.alias("text"), words.alias("words"))
     split = split.withColumn("text", F.when(F.col("words").isNull(), F.col("text")))
-    block = T.StructType(
-        [
-            T.StructField("ids", T.ArrayType(id_type)),
-            T.StructField("counts", T.BinaryType()),
-            T.StructField("places", T.BinaryType()),
-            T.StructField("distinct", T.ArrayType(T.StringType())),
-        ]
-    )
-    blocks = split.mapInArrow(_distinct_words, block)
-    encoded = blocks.select(
-        "ids",
-        "counts",
-        "places",
-        _merged(F.col("distinct"), ranks).alias("tokens"),
-        F.filter("distinct", lambda word: F.octet_length(word) > _LONG_WORD).alias("long"),
-    )
     schema = T.StructType(
         [
             T.StructField(id_column, id_type),
@@ -76,7 +55,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_
             T.StructField("ids", T.BinaryType()),
         ]
     )
-    return encoded.mapInArrow(_token_ids(ranks), schema)
+    return split.mapInArrow(_token_ids(ranks), schema)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_column: str = "ids") -> DataFrame:
@@ -99,75 +78,50 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_column: str = "ids")
     return encoded.mapInArrow(join, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())]))
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each batch of documents: its distinct words, and which of them stand where."""
+def _token_ids(ranks: dict[bytes, int]):
+    """The task function that encodes each distinct word once and puts the tokens in the order of each document."""
     python_split = regex.compile(_PYTHON_SPLIT)
-    for batch in batches:
-        words, texts = batch.column("words"), batch.column("text")
-        if words.null_count:
-            split = [own.as_py() if own.is_valid else python_split.findall(texts[i].as_py()) for i, own in enumerate(words)]
-            words = pa.array(split, pa.list_(pa.string()))
-        coded = words.flatten().dictionary_encode()
-        ids = batch.column("id")
-        counts = pc.list_value_length(words).to_numpy().astype("<i4")
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
-                pa.array([counts.tobytes()], pa.binary()),
-                pa.array([coded.indices.to_numpy().astype("<i4").tobytes()], pa.binary()),
-                pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary),
-            ],
-            names=["ids", "counts", "places", "distinct"],
-        )
-
-
-def _rank_maps(ranks: dict[bytes, int]) -> Column:
-    """The ranks of all pieces, written in hex, as a constant that the optimizer evaluates once."""
-    maps: list[dict[str, int]] = [{} for _ in range(_MAPS)]
-    for piece, rank in ranks.items():
-        name = piece.hex().upper()
-        maps[zlib.crc32(name.encode()) % _MAPS][name] = rank
-    return F.from_json(F.lit(json.dumps(maps, separators=(",", ":"))), "array<map<string,int>>")
-
-
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with the value evaluated once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def _merged(words: Column, ranks: dict[bytes, int]) -> Column:
-    """The token ids of each word; null for words over ``_LONG_WORD`` bytes."""
-
-    def encode_all(maps: Column) -> Column:
-        def rank(piece: Column) -> Column:
-            return F.element_at(F.get(maps, F.pmod(F.crc32(piece.cast("binary")), F.lit(_MAPS)).cast("int")), piece)
-
-        def merge(pieces: Column, _: Column) -> Column:
-            """Join the first pair of neighbours with the lowest rank, if any has one."""
-            after = F.slice(pieces, F.lit(2), F.size(pieces))
-            pairs = F.zip_with(pieces, after, lambda a, b: rank(F.concat(a, b)))
-            lowest = _let(pairs, lambda r: F.array_position(r, F.array_min(r)).cast("int"))
-            joined = lambda at: F.concat(
-                F.slice(pieces, F.lit(1), at - 1),
-                F.array(F.concat(F.get(pieces, at - 1), F.get(pieces, at))),
-                F.slice(pieces, at + 2, F.size(pieces)),
-            )
-            return _let(lowest, lambda at: F.when(at.isNull(), pieces).otherwise(joined(at)))
-
-        def tokens(word: Column) -> Column:
-            size = (F.length(word) / 2).cast("int")
-            single = F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.substring(word, 2 * i + 1, F.lit(2)))
-            folded = F.aggregate(F.sequence(F.lit(1), size), single, merge, lambda p: F.transform(p, rank))
-            whole = rank(word)
-            return F.when(whole.isNotNull(), F.array(whole)).when(size <= _LONG_WORD, folded)
-
-        return F.transform(F.transform(words, F.hex), tokens)
-
-    return _let(_rank_maps(ranks), encode_all)
+
+    def encode_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, texts = batch.column("words"), batch.column("text")
+            if words.null_count:
+                own = [x.as_py() if x.is_valid else python_split.findall(texts[i].as_py()) for i, x in enumerate(words)]
+                words = pa.array(own, pa.list_(pa.string()))
+            coded = words.flatten().dictionary_encode()
+            merged = [merge_word(word, ranks) for word in coded.dictionary.cast(pa.binary()).to_pylist()]
+            tokens = pa.array(merged, pa.list_(pa.uint32())).take(coded.indices)
+            sizes = pc.list_value_length(tokens).to_numpy(zero_copy_only=False)
+            last = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False), dtype=np.int64)
+            ends = np.append(0, np.cumsum(sizes, dtype=np.int64))[np.append(0, last)]
+            flat = tokens.flatten().to_numpy().astype("<u4")
+            ids = [flat[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+            columns = [batch.column("id"), pa.array(np.diff(ends), pa.int64()), pa.array(ids, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n_tokens", "ids"])
+
+    return encode_batch
 
 
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The token ids of one word, with the possible merges in a queue by rank and place."""
+    """The token ids of one word."""
+    if len(word) > _LONG_WORD:
+        return _merge_long_word(word, ranks)
+    none = 1 << 32
+    pieces = [word[i : i + 1] for i in range(len(word))]
+    pairs = [ranks.get(word[i : i + 2], none) for i in range(len(word) - 1)]
+    while pairs and (lowest := min(pairs)) < none:
+        at = pairs.index(lowest)
+        pieces[at] += pieces.pop(at + 1)
+        del pairs[at]
+        if at < len(pairs):
+            pairs[at] = ranks.get(pieces[at] + pieces[at + 1], none)
+        if at:
+            pairs[at - 1] = ranks.get(pieces[at - 1] + pieces[at], none)
+    return [ranks[piece] for piece in pieces]
+
+
+def _merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same with the possible merges in a queue by rank and place."""
     after = list(range(1, len(word) + 1))  # where the piece that starts here ends
     before = list(range(-1, len(word) - 1))
     queue: list[tuple[int, int, int, int]] = []
@@ -193,29 +147,3 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
         ids.append(ranks[word[start : after[start]]])
         start = after[start]
     return ids
-
-
-def _token_ids(ranks: dict[bytes, int]):
-    """The task function that puts the tokens of the distinct words in the order of each document."""
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                ids, counts, places, tokens, long = (column[row] for column in batch.columns)
-                ends = np.cumsum(np.frombuffer(counts.as_buffer(), "<i4"), dtype=np.int64)
-                places, tokens = np.frombuffer(places.as_buffer(), "<i4"), tokens.values
-                if tokens.null_count:
-                    # Long words are encoded here and take places behind the others.
-                    own = pa.array([merge_word(x.as_py().encode(), ranks) for x in long.values], tokens.type)
-                    place = np.arange(len(tokens))
-                    place[tokens.is_null().to_numpy(zero_copy_only=False)] = len(tokens) + np.arange(len(own))
-                    places, tokens = place[places], pa.concat_arrays([tokens, own])
-                in_order = tokens.take(pa.array(places))
-                sizes = pc.list_value_length(in_order).to_numpy()
-                ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[np.concatenate([[0], ends])]
-                flat = in_order.flatten().to_numpy().astype("<u4")
-                own = [flat[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
-                columns = [ids.values, pa.array(np.diff(ends), pa.int64()), pa.array(own, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "n_tokens", "ids"])
-
-    return assemble
