@@ -38,8 +38,13 @@ def flatten_invoices(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def decode_invoices(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Records of the invoices topic -> the eleven typed invoice fields (plus ``keep``)."""
-    return flatten_invoices(parse_invoices(decode_payload(records, keep=keep), keep=keep), keep=keep)
+    """Records of the invoices topic -> the eleven typed invoice fields (plus ``keep``).
+
+    The parsed struct is unpacked by a generator. Filters on the fields cannot
+    move below it, where each would parse the JSON text once more.
+    """
+    parsed = F.array(F.from_json(F.col(JSON_COL), INVOICE_SCHEMA))
+    return decode_payload(records, keep=keep).select(*keep, F.inline_outer(parsed))
 
 
 def all_fields_null(prefix: str = "") -> Column:

@@ -58,7 +58,7 @@ class LakeSchemaError(RuntimeError):
 
 def describe_lake_schema(spark: SparkSession, lake: str, fail: bool = True) -> DataFrame:
     """One row per lake column with its type and whether it matches the scored schema."""
-    found = spark.read.parquet(lake).schema
+    found = spark.read.option("mergeSchema", "true").parquet(lake).schema  # from the footers of all files
     expected = SCORED_SCHEMA.fields
     rows = []
     for i, field in enumerate(found.fields):

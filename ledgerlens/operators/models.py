@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +56,8 @@ def labelled_examples(decoded: DataFrame) -> DataFrame:
 
 def anomaly_classifier(max_depth: int = 6, seed: int = 42) -> Pipeline:
     """Feature assembly, label indexing, a decision tree and label decoding."""
-    indexer = StringIndexer(inputCol="label_name", outputCol="label", stringOrderType="alphabetAsc")
+    # Fixed labels keep every class at its index even if the training rows lack one.
+    indexer = StringIndexerModel.from_labels(sorted(CLASSES), inputCol="label_name", outputCol="label")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
     tree = DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=max_depth, seed=seed)
     decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=sorted(CLASSES))

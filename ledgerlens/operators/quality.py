@@ -147,7 +147,8 @@ _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 # Grammar of a well-formed payload: a flat JSON object with exactly the eleven
 # keys in wire order, text values as JSON strings, numbers as JSON numbers
 # (or NaN), any value possibly null.
-_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+# Possessive, so that the length of a value does not grow the matcher's stack.
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _JSON_NUMBER = r"(?:-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|NaN|-?Infinity)"
 WELL_FORMED_PAYLOAD = (
     r"^\s*\{"

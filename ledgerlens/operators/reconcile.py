@@ -127,7 +127,11 @@ def reprice_invoices(decoded: DataFrame, work: DataFrame, contracts: DataFrame,
         "intervention_id", product_cents("_hours", "_rate").alias("repriced_expected")
     )
     joined = inv.join(priced, "intervention_id", "inner")
-    gap = F.abs(as_decimal("expected_amount") - as_decimal("repriced_expected"))
+    # Amounts beyond the decimal's range are compared as doubles; there a cent is no rounding matter.
+    gap = F.coalesce(
+        F.abs(as_decimal("expected_amount") - as_decimal("repriced_expected")).cast("double"),
+        F.abs(F.col("expected_amount") - F.col("repriced_expected")),
+    )
     finding = (
         F.col("repriced_expected").isNull()
         | F.col("expected_amount").isNull()

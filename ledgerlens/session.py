@@ -60,8 +60,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses the cluster's ``spark.checkpoint.dir`` (or a directory already set
-    on the context). Only when neither is set, as in a local test session,
-    a fresh temporary folder is created and registered.
+    on the context). Only when neither is set in a local session, a fresh
+    temporary folder is created and registered; on a cluster the machines
+    would not see each other's, so that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -71,6 +72,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="ledgerlens-checkpoint-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

@@ -49,14 +49,16 @@ class StaleLakeError(RuntimeError):
 
 
 def check_lake_checkpoint(spark: SparkSession, lake: str, checkpoint: str) -> None:
-    """Refuse a lake that already holds data when its checkpoint has no commits.
+    """Refuse a lake that already holds data when its checkpoint is new.
 
     The file sink skips batch ids already present in the lake's log, so a new
     checkpoint over an old lake would drop the first batches of the new run.
     """
-    if lake_has_data(spark, lake) and not has_files(spark, f"{checkpoint.rstrip('/')}/commits"):
+    # A stop within the first batch leaves planned offsets without a commit; that run goes on.
+    started = any(has_files(spark, f"{checkpoint.rstrip('/')}/{log}") for log in ("offsets", "commits"))
+    if lake_has_data(spark, lake) and not started:
         raise StaleLakeError(
-            f"lake {lake} already holds data but checkpoint {checkpoint} has no commits; "
+            f"lake {lake} already holds data but checkpoint {checkpoint} is new; "
             "use the lake's own checkpoint or a fresh lake folder"
         )
 

@@ -32,23 +32,3 @@ def interventions(spark: SparkSession, folder: str) -> DataFrame:
 def subcontractors(spark: SparkSession, folder: str) -> DataFrame:
     """The contract dimension: one row per subcontractor."""
     return read_table(spark, folder, "subcontractors", SUBCONTRACTORS_SCHEMA)
-
-
-# A scan with at least this many splits is already spread over a cluster.
-MAX_SPLITS_TO_SPREAD = 64
-
-
-def spread_if_few_splits(df: DataFrame, max_splits: int = MAX_SPLITS_TO_SPREAD) -> DataFrame:
-    """Spread a scan over the cluster when it yields very few splits.
-
-    Decoding JSON is CPU-bound; a table stored as one large row group is read
-    by a single task. When the scan has fewer partitions than both the
-    default parallelism and ``max_splits`` the rows are redistributed
-    round-robin before the decode. A table with many splits is left
-    untouched, so a large lake never pays for this shuffle.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < min(cores, max_splits):
-        return df.repartition(cores)
-    return df
