@@ -172,7 +172,7 @@ def _shapes(texts: pa.Array) -> np.ndarray:
         marks = ~plain[last] & ~plain[data[np.maximum(words.ends - 2, words.starts)]]
         bare = np.add.reduceat(plain[data], words.starts) == 0 if len(data) else again
         upper = capital[words.starts] & capital[np.minimum(words.starts + 1, words.ends - 1)] & (words.ends - words.starts > 1)
-        distinct = np.unique(np.stack([owner, hashes.view(np.int64)]), axis=1)[0]
+        distinct = _once_each(owner, hashes)
         total = np.maximum(words.counts, 1)
         for i, flag in enumerate((marks, bare, upper, again)):
             out[:, i] = np.bincount(owner, flag, n) / total
@@ -183,6 +183,12 @@ def _shapes(texts: pa.Array) -> np.ndarray:
     return out
 
 
+def _once_each(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The texts that the words belong to, each word counted once for a text."""
+    mixed = (hashes ^ owner.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15) + owner.astype(np.uint64)
+    return owner[np.unique(mixed, return_index=True)[1]]
+
+
 def _features(shapes: np.ndarray, toxic_words: np.ndarray) -> np.ndarray:
     """Roots tell small shares apart from none."""
     return np.column_stack([np.sqrt(shapes), np.minimum(toxic_words, 3), toxic_words > 0, np.ones(len(shapes))])
@@ -228,7 +234,7 @@ def _judge(model: QualityModel):
             words = find_words(batch.column("text"), NOT_ALPHANUMERIC, lower=True)
             hashes = words.hashes()
             toxic = np.isin(hashes, model.toxic)
-            found = np.unique(np.stack([words.text_of_word()[toxic], hashes[toxic].view(np.int64)]), axis=1)[0]
+            found = _once_each(words.text_of_word()[toxic], hashes[toxic])
             hits = np.bincount(found, minlength=batch.num_rows)
             evidence = _features(_shapes(batch.column("text")), hits) @ model.weights
             columns = [batch.column(c) for c in ("document", "host", "path")]
