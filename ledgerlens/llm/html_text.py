@@ -58,6 +58,7 @@ _CLOSES = {
 }
 # What it costs, in log-odds, to begin or to leave an article, and the most that one node can say.
 _TURN, _MOST = 3.0, 4.0
+_PAGES_AT_ONCE = 64
 
 
 @dataclass(eq=False)
@@ -301,8 +302,20 @@ def _laid_out(texts: list[str], spare: list[str], draw: random.Random) -> str:
 
 def main_text(html: str, model: NodeModel) -> str:
     """The article text of one page: its blocks, each on a line of its own."""
-    page = _Page(html)
-    odds = np.clip(model.log_odds(_features(page)), -_MOST, _MOST) * _is_block(page)
+    return _main_texts([html], model)[0]
+
+
+def _main_texts(pages: list[str], model: NodeModel) -> list[str]:
+    """The trees judge the nodes of all these pages at once."""
+    read = [_Page(html) for html in pages]
+    odds = model.log_odds(np.concatenate([_features(page) for page in read]))
+    cuts = np.cumsum([len(page.nodes) for page in read])[:-1]
+    return [_decoded(page, own) for page, own in zip(read, np.split(odds, cuts))]
+
+
+def _decoded(page: _Page, odds: np.ndarray) -> str:
+    """The text of the nodes that belong to the article in the likeliest reading of the page."""
+    odds = np.clip(odds, -_MOST, _MOST) * _is_block(page)
     place = {id(node): i for i, node in enumerate(page.nodes)}
     # Best score of each subtree when its root lies before (0), in (1) or behind (2) an article.
     best = np.zeros((len(page.nodes), 3))
@@ -335,8 +348,10 @@ def extract_text(
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html.as_py(), model) if html.as_py() else "" for html in batch.column("html")]
-            yield pa.RecordBatch.from_arrays([batch.column("others"), pa.array(texts, pa.string())], names=["others", "text"])
+            for begin in range(0, batch.num_rows, _PAGES_AT_ONCE):
+                part = batch.slice(begin, _PAGES_AT_ONCE)
+                texts = _main_texts([html or "" for html in part.column("html").to_pylist()], model)
+                yield pa.RecordBatch.from_arrays([part.column("others"), pa.array(texts, pa.string())], names=["others", "text"])
 
     rows = pages.select(F.struct(*kept, F.lit(0).alias("_")).alias("others"), F.col(html_column).cast("string").alias("html"))
     schema = T.StructType([rows.schema["others"], T.StructField("text", T.StringType())])

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.llm.storage import stored
 from ledgerlens.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, find_words, gathered, run_hashes
 
 _PIECE_BYTES = 8 << 20
@@ -70,11 +71,11 @@ def train_quality_model(
         telling = counts.where((F.col("hits") >= 3) & (own > 0.5)).withColumn("gain", gain).where(F.col("gain") > float(least))
         best = [r.word for r in telling.orderBy(F.desc("gain"), "word").limit(1000).collect()]
         lexicon = np.sort(np.array(best, np.int64).view(np.uint64))
-        rows = sample.select("bad", "words", "shape").toArrow()
+        known_words = F.array(*[F.lit(word) for word in best]).cast("array<long>")
+        rows = sample.select("bad", F.size(F.array_intersect("words", known_words)).alias("hits"), "shape").toArrow()
     finally:
         sample.unpersist()
-    hits = np.array([np.isin(np.array(w, np.int64).view(np.uint64), lexicon).sum() for w in rows.column("words").to_pylist()])
-    features = _features(np.array(rows.column("shape").to_pylist()), hits)
+    features = _features(np.array(rows.column("shape").to_pylist()), rows.column("hits").to_numpy())
     return QualityModel(lexicon, _fit(features, rows.column("bad").to_numpy().astype(float)))
 
 
@@ -125,7 +126,7 @@ def site_rates(judged: DataFrame) -> DataFrame:
     Returns ``host``, ``path``, ``site_rate`` and ``all_rate``. How strongly
     rates are shrunk follows from how much those of large groups differ.
     """
-    paths = judged.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
+    paths = stored(judged.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("bad").alias("bad")), "site-counts")
     hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
     totals = hosts.agg(F.sum("host_n").alias("n"), F.sum("host_bad").alias("bad")).first()
     everywhere = ((totals.bad or 0) + 1) / ((totals.n or 0) + 2)
