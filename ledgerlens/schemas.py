@@ -106,6 +106,28 @@ KPI_FIELDS = (
 DUPLICATE_FIELDS = ("intervention_id", "invoice_count", "subcontractor_ids", "total_billed")
 BATCH_TIMESTAMP = "batch_timestamp"
 
+# The serving tables' declared columns; each may be null.
+SERVING_LAYOUT = {
+    "subcontractor_kpis": {
+        "subcontractor_id": "varchar(50)",
+        "total_invoices": "bigint",
+        "total_billed": "double",
+        "total_expected": "double",
+        "avg_anomaly_score": "double",
+        "anomaly_count": "bigint",
+        "overbilling_count": "bigint",
+        "wrong_rate_count": "bigint",
+        "batch_timestamp": "timestamp",
+    },
+    "duplicate_invoices": {
+        "intervention_id": "varchar(50)",
+        "invoice_count": "bigint",
+        "subcontractor_ids": "text",
+        "total_billed": "double",
+        "batch_timestamp": "timestamp",
+    },
+}
+
 # Column types used when the serving tables are first created over JDBC.
 KPI_COLUMN_TYPES = "subcontractor_id VARCHAR(50)"
 DUPLICATE_COLUMN_TYPES = "intervention_id VARCHAR(50), subcontractor_ids CLOB"
