@@ -29,6 +29,7 @@ from ledgerlens.plans import batch, incremental
 from ledgerlens.schemas import BATCH_TIMESTAMP, INVOICE_NUMBER_FIELDS, KPI_FIELDS, SCORED_FIELDS, SCORED_SCHEMA
 from ledgerlens.session import work_dir
 from ledgerlens.sources import tables
+from ledgerlens.sources.lake import columns_missing_somewhere
 from ledgerlens.sources.serving import derby_url
 
 # Batch time stamped by the serving jobs unless given.
@@ -60,13 +61,17 @@ def describe_lake_schema(spark: SparkSession, lake: str, fail: bool = True) -> D
     """One row per lake column with its type and whether it matches the scored schema."""
     found = spark.read.option("mergeSchema", "true").parquet(lake).schema  # from the footers of all files
     expected = SCORED_SCHEMA.fields
+    absent = columns_missing_somewhere(spark, lake, SCORED_FIELDS)
     rows = []
     for i, field in enumerate(found.fields):
         want = expected[i] if i < len(expected) else None
-        ok = want is not None and want.name == field.name and want.dataType == field.dataType
+        ok = want is not None and want.name == field.name and want.dataType == field.dataType and field.name not in absent
         rows.append((i + 1, field.name, field.dataType.simpleString(), ok))
     if fail and (len(found.fields) != len(expected) or not all(r[3] for r in rows)):
-        raise LakeSchemaError(f"lake {lake} has columns {found.simpleString()}, expected {SCORED_SCHEMA.simpleString()}")
+        raise LakeSchemaError(
+            f"lake {lake} has columns {found.simpleString()}, of which some files lack {sorted(absent)}; "
+            f"expected {SCORED_SCHEMA.simpleString()}"
+        )
     return spark.createDataFrame(rows, "position int, column_name string, data_type string, matches boolean")
 
 
@@ -157,11 +162,10 @@ SERVING_PREVIEW_SQL = with_scored(KPIS_CTE_SQL + "SELECT * FROM kpis ORDER BY su
 
 
 def serving_tables_write(spark: SparkSession, data_dir: str, at: dt.datetime = DEFAULT_BATCH_TIME) -> DataFrame:
-    """Write both serving tables (over an earlier run's rows) and return the KPI table."""
+    """Write both serving tables and return the KPI table."""
     scored = scored_invoices(spark, data_dir)
     kpis, dups = subcontractor_kpis(scored), duplicate_invoices(scored)
     url = derby_url(work_dir(spark, "serving-write"))
-    batch.write_serving_tables(spark, kpis, dups, url, at - dt.timedelta(days=1))
     batch.write_serving_tables(spark, kpis, dups, url, at)
     return batch.read_serving_table(spark, url, "subcontractor_kpis")
 

@@ -104,18 +104,10 @@ def scoped_conf(spark: SparkSession, settings: dict):
                 spark.conf.set(key, value)
 
 
-# Bounds on the state partitions of a new streaming query: every micro-batch
-# schedules one task per state partition, so the count stays in the low
-# thousands on the largest clusters (RocksDB holds large state per partition).
-MIN_STATE_PARTITIONS = 8
-MAX_STATE_PARTITIONS = 4096
-
-
 def state_partitions(spark: SparkSession) -> int:
-    """State partitions for a new streaming aggregation: twice the cluster's cores, bounded.
+    """State partitions for a new streaming aggregation.
 
-    The count is fixed when the query's checkpoint is created, so it is sized
-    to the cluster rather than taken from a batch-oriented shuffle setting.
+    The session's ``spark.sql.shuffle.partitions`` where it is set, or else twice
+    the cluster's cores. The query's checkpoint keeps the number for good.
     """
-    wanted = 2 * spark.sparkContext.defaultParallelism
-    return min(MAX_STATE_PARTITIONS, max(MIN_STATE_PARTITIONS, wanted))
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or 2 * spark.sparkContext.defaultParallelism)

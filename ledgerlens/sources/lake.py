@@ -7,7 +7,13 @@ loses nor repeats rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyarrow import parquet
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
@@ -19,6 +25,29 @@ def lake_scan(spark: SparkSession, path: str, schema=SCORED_SCHEMA) -> DataFrame
     return spark.read.schema(schema).parquet(path)
 
 
+def columns_missing_somewhere(spark: SparkSession, path: str, columns: Sequence[str]) -> set[str]:
+    """Which of these columns at least one file of the lake lacks."""
+    wanted = F.array(*map(F.lit, columns))
+    missing = columns_by_file(spark, path).select(F.explode(F.array_except(wanted, "columns")).alias("column"))
+    return {row.column for row in missing.distinct().collect()}
+
+
+def columns_by_file(spark: SparkSession, path: str) -> DataFrame:
+    """``path`` and ``columns`` of each Parquet file of a lake; the footers are read where the tasks run."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for uri in batch.column("path").to_pylist():
+                store, name = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+                with store.open_input_file(name) as file:
+                    found.append(parquet.read_schema(file).names)
+            yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(found, pa.list_(pa.string()))], ["path", "columns"])
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).select("path")
+    return files.mapInArrow(read, "path string, columns array<string>")
+
+
 def has_files(spark: SparkSession, path: str, glob: str = "*", recursive: bool = True) -> bool:
     """True when ``path`` exists and holds at least one (non-hidden) file matching ``glob``."""
     try:

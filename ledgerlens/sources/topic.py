@@ -104,9 +104,9 @@ def write_topic_segments(records: DataFrame, folder: str, segments: int) -> None
     """Store topic records as ``segments`` files ordered by broker time.
 
     A range partitioning on (broker_time, partition_id, record_offset) gives
-    each file a contiguous slice of the topic, which a replay through
-    :func:`topic_table_stream` with one file per trigger reads as successive
-    micro-batches.
+    each file a contiguous slice of the topic. A replay through
+    :func:`topic_table_stream` with one file per trigger reads a slice per
+    micro-batch, in the order in which the files were finished.
     """
     (
         records.repartitionByRange(segments, "broker_time", "partition_id", "record_offset")

@@ -2,7 +2,10 @@
 
 import pytest
 
+from ledgerlens import operate
 from ledgerlens.__main__ import available_jobs, main
+from ledgerlens.sources.lake import lake_scan
+from ledgerlens.sources.serving import derby_url, jdbc_scan
 
 
 def test_lists_every_job(capsys):
@@ -21,3 +24,16 @@ def test_runs_a_job_and_writes_it(spark, sf_small, scratch):
 def test_rejects_unknown_jobs(sf_small, scratch):
     with pytest.raises(SystemExit):
         main(["no_such_job", sf_small, f"{scratch}/out"])
+
+
+def test_scores_and_audits_an_existing_topic_lake_and_database(spark, sf_small, scratch):
+    events = spark.read.parquet(f"{sf_small}/invoice_events.parquet")
+    events.write.parquet(f"{scratch}/topic")
+    lake, url = f"{scratch}/lake", derby_url(scratch)
+    store = ["--topic", f"{scratch}/topic", "--lake", lake, "--checkpoint", f"{scratch}/checkpoint"]
+    assert operate.main(["score", *store, "--once"]) == 0
+    assert lake_scan(spark, lake).count() == events.count()
+    assert operate.main(["audit", "--lake", lake, "--url", url]) == 0
+    assert operate.main(["refresh", *store, "--url", url]) == 0
+    assert lake_scan(spark, lake).count() == events.count()
+    assert jdbc_scan(spark, url, "subcontractor_kpis").count() > 0

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from ledgerlens.functions.decode import decode_invoices
+from ledgerlens.jobs.lake import LakeSchemaError, describe_lake_schema
 from ledgerlens.operators.models import anomaly_classifier, labelled_examples
 from ledgerlens.operators.quality import payload_schema_drift
 from ledgerlens.operators.reconcile import reprice_invoices
@@ -14,6 +15,7 @@ from ledgerlens.plans import batch
 from ledgerlens.schemas import INVOICE_FIELDS, INVOICE_STRING_FIELDS
 from ledgerlens.sources.lake import StaleLakeError, check_lake_checkpoint
 from ledgerlens.sources.serving import derby_url, jdbc_scan
+from ledgerlens.sources.topic import topic_table_stream
 
 AT = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
@@ -47,6 +49,30 @@ def test_a_stop_before_the_first_commit_can_go_on(spark, scratch):
     check_lake_checkpoint(spark, str(lake), str(checkpoint))
 
 
+def test_a_column_that_one_file_lacks_fails_the_schema_check(spark, sf_small, scratch):
+    lake = f"{scratch}/lake"
+    scored = batch.backfill_lake(spark, spark.read.parquet(f"{sf_small}/invoice_events.parquet"), lake)
+    assert describe_lake_schema(spark, lake).where("NOT matches").count() == 0
+    scored.limit(5).drop("billing_date").write.mode("append").parquet(lake)
+    with pytest.raises(LakeSchemaError, match="billing_date"):
+        describe_lake_schema(spark, lake)
+    assert [r.column_name for r in describe_lake_schema(spark, lake, fail=False).where("NOT matches").collect()] == ["billing_date"]
+
+
+def test_each_refresh_takes_in_only_new_records(spark, sf_small, scratch):
+    topic, lake, checkpoint, url = f"{scratch}/topic", f"{scratch}/lake", f"{scratch}/checkpoint", derby_url(scratch)
+    events = spark.read.parquet(f"{sf_small}/invoice_events.parquet")
+    summaries = []
+    for part in ("partition_id = 0", "partition_id > 0", "false"):
+        events.where(part).write.mode("append").parquet(topic)
+        records = topic_table_stream(spark, topic)
+        summaries.append(batch.refresh_audit(spark, records, lake, checkpoint, url, AT).first())
+    first = events.where("partition_id = 0").count()
+    assert [s.new_records for s in summaries] == [first, events.count() - first, 0]
+    assert [s.record_count for s in summaries] == [first, events.count(), events.count()]
+    assert jdbc_scan(spark, url, "subcontractor_kpis").count() == summaries[2].kpi_rows == summaries[1].kpi_rows
+
+
 def test_very_long_values_are_no_drift(spark):
     invoice = {name: "x" * 500_000 if name == "invoice_id" else "x" for name in INVOICE_STRING_FIELDS}
     assert payload_schema_drift(records(spark, invoice)).collect() == []

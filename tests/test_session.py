@@ -20,5 +20,9 @@ def test_scoped_conf_restores_previous_values(spark):
     assert spark.conf.get(other, None) is None
 
 
-def test_state_partitions_follow_the_cluster(spark):
-    assert state_partitions(spark) == min(4096, max(8, 2 * spark.sparkContext.defaultParallelism))
+def test_state_partitions_follow_the_session_or_else_the_cluster(spark):
+    key = "spark.sql.shuffle.partitions"
+    with scoped_conf(spark, {key: "8000"}):
+        assert state_partitions(spark) == 8000
+        spark.conf.unset(key)
+        assert state_partitions(spark) == 2 * spark.sparkContext.defaultParallelism
