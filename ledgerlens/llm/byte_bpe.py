@@ -28,6 +28,8 @@ _PYTHON_SPLIT = regex.sub(r"\\x\{([0-9a-f]+)\}", lambda m: chr(int(m[1], 16)), S
 
 # Scanning all pairs takes time that grows with the square of a word's length, so longer ones use a queue.
 _LONG_WORD = 64
+# A task encodes documents of about so many words at a time, which bounds its memory.
+_WORDS_AT_ONCE = 1 << 18
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -83,7 +85,7 @@ def _token_ids(ranks: dict[bytes, int]):
     python_split = regex.compile(_PYTHON_SPLIT)
 
     def encode_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             words, texts = batch.column("words"), batch.column("text")
             if words.null_count:
                 own = [x.as_py() if x.is_valid else python_split.findall(texts[i].as_py()) for i, x in enumerate(words)]
@@ -102,6 +104,17 @@ def _token_ids(ranks: dict[bytes, int]):
     return encode_batch
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole documents with about ``_WORDS_AT_ONCE`` words, or a single longer one."""
+    for batch in batches:
+        # A text that Spark did not split has at most as many words as bytes.
+        sizes = pc.coalesce(pc.list_value_length(batch.column("words")), pc.binary_length(batch.column("text")))
+        part = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64) // _WORDS_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
+        for begin, end in zip(cuts, cuts[1:]):
+            yield batch.slice(begin, end - begin)
+
+
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The token ids of one word."""
     if len(word) > _LONG_WORD:

@@ -5,9 +5,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
+from ledgerlens.llm import byte_bpe as operator
 from ledgerlens.llm.byte_bpe import decode, encode, read_ranks
 from ledgerlens.llm.queries import byte_bpe
 
@@ -48,3 +50,15 @@ def test_job_on_the_sample_tables(spark, sf_small, encoder):
         digests = (hashlib.sha256(x).hexdigest() for x in (np.array(ids, "<u4").tobytes(), (row.text or "").encode()))
         want.append((row.doc_id, len(ids), *digests))
     assert sorted(map(tuple, byte_bpe(spark, sf_small).collect())) == sorted(want)
+
+
+def test_batches_cut_into_small_parts_give_the_same_ids(ranks, encoder, monkeypatch):
+    monkeypatch.setattr(operator, "_WORDS_AT_ONCE", 5)
+    texts = ["one two", "", "a b c d e f g h i", "x", "not split by Spark", " y z"]
+    words = [None if i == 4 else encoder.decode_batch([[t] for t in encoder.encode_ordinary(text)]) for i, text in enumerate(texts)]
+    columns = [pa.array(range(6)), pa.array([t if i == 4 else None for i, t in enumerate(texts)]), pa.array(words, pa.list_(pa.string()))]
+    batch = pa.RecordBatch.from_arrays(columns, names=["id", "text", "words"])
+    parts = list(operator._token_ids(ranks)(iter([batch, batch.slice(0, 0)])))
+    assert len(parts) > 2
+    ids = [np.frombuffer(x, "<u4").tolist() for part in parts for x in part.column("ids").to_pylist()]
+    assert ids == [encoder.encode_ordinary(text) for text in texts]
