@@ -43,7 +43,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, without runs of three or more lines that already stood in an earlier document."""
+    """All documents, without runs of three lines or 50 words that already stood in an earlier document."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents"))
 
 

@@ -6,17 +6,20 @@ from ledgerlens.llm.lines import remove_repeated_lines
 from ledgerlens.llm.queries import line_dedup
 
 
-def expected(docs, run):
+def expected(docs, run, words=50):
     """``docs`` in the order that counts as earlier."""
     seen, cut = set(), {}
     lines = [(None if text is None else text.split("\n")) for _, text in docs]
     for d, own in enumerate(lines):
         bare = [x.strip(" ") for x in own or []]
-        for i in range(len(bare) - run + 1):
-            key = tuple(bare[i : i + run])
-            if key in seen:
-                cut.setdefault(d, set()).update(range(i, i + run))
-            seen.add(key)
+        for i in range(len(bare)):
+            for end in range(i + 1, min(i + run, len(bare)) + 1):
+                key = tuple(bare[i:end])
+                if len(key) < run and len(" ".join(key).split()) < words:
+                    continue
+                if key in seen:
+                    cut.setdefault(d, set()).update(range(i, end))
+                seen.add(key)
     out = []
     for d, (doc_id, text) in enumerate(docs):
         own, gone = lines[d] or [], cut.get(d, set())
@@ -37,6 +40,24 @@ def test_matches_a_plain_search(spark):
         assert sorted(map(tuple, got.drop("row").collect()), key=repr) == expected(docs, run)
 
 
+def test_few_lines_with_many_words_are_a_run(spark):
+    rng = random.Random(3)
+    lines = [" ".join([c] * n) for c in "abc" for n in (1, 2, 3, 4, 6)]
+    docs = [(i, "\n".join(rng.choice(lines) for _ in range(rng.randint(1, 7)))) for i in range(150)]
+    for run in (2, 3, 4):
+        got = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string").repartition(4), run, words=6)
+        assert sorted(map(tuple, got.collect()), key=repr) == expected(docs, run, words=6)
+
+
+def test_long_lines_go_and_short_ones_stay(spark):
+    long, half, chinese = "word " * 50, "half " * 25, "\u6c34\u706b" * 50
+    docs = [(1, f"{long}\nshort\nend"), (2, f"new\n{long}"), (3, "short"), (4, f"{half}\n{half}x"), (5, f"{half}\n{half}x\nnew")]
+    docs += [(6, half), (7, chinese), (8, f"{chinese}\nnew"), (9, f"{long}\nshort\nother")]
+    got = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    changed = {r.doc_id: r.text for r in got if r.n_removed}
+    assert changed == {2: "new", 5: "new", 8: "new", 9: "other"}
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
