@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import stored
 
+# White space as Python's str.strip() knows it.
+_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 # Some scripts put no spaces between words; there, two or five characters count as one.
 _TWO, _FIVE = r"぀-ヿ㐀-䶿一-鿿豈-﫿\x{20000}-\x{3ffff}", r"฀-໿က-႟ក-៿"
 _WORD = rf"[^\s 　{_TWO}{_FIVE}]++|[{_TWO}]{{1,2}}+|[{_FIVE}]{{1,5}}+"
@@ -45,7 +47,7 @@ def remove_repeated_lines(
     lines = F.split(text, "\n", -1)
     bare = rows.where(text.isNotNull()).select(
         F.struct(F.col("document")[id_column].alias("id"), "row").alias("place"),
-        F.transform(lines, lambda line: F.trim(line)).alias("bare"),
+        F.transform(lines, lambda line: F.btrim(line, F.lit(_SPACE))).alias("bare"),
     )
     hashed = bare.select(
         "place",

@@ -11,7 +11,7 @@ def expected(docs, run, words=50):
     seen, cut = set(), {}
     lines = [(None if text is None else text.split("\n")) for _, text in docs]
     for d, own in enumerate(lines):
-        bare = [x.strip(" ") for x in own or []]
+        bare = [x.strip() for x in own or []]
         for i in range(len(bare)):
             for end in range(i + 1, min(i + run, len(bare)) + 1):
                 key = tuple(bare[i:end])
@@ -58,6 +58,12 @@ def test_long_lines_go_and_short_ones_stay(spark):
     assert changed == {2: "new", 5: "new", 8: "new", 9: "other"}
 
 
+def test_white_space_around_lines_does_not_matter(spark):
+    docs = [(1, "a\nb\nc"), (2, "\ta\r\n\u00a0b\t\r\nc \r\n\td\r")]
+    got = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: "a\nb\nc", 2: "\td\r"}
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
