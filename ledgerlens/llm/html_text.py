@@ -45,7 +45,13 @@ _BLOCKS = frozenset(
     " h5 h6 header hr html legend li main menu nav ol option p pre search section select summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HIDDEN = frozenset("button head iframe label legend math noscript object script select style svg template title canvas audio video textarea".split())
+# Formulas are text, but the source that an annotation repeats is not shown.
+_HIDDEN = frozenset(
+    "annotation annotation-xml button head iframe label legend noscript object script select style svg template title canvas audio"
+    " video textarea".split()
+)
+# Anything else, and text, ends an open head and begins the body, whose tags may be left out.
+_IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 # An opening tag closes an open element of these kinds, unless one of the outer kinds lies between.
 _CLOSES = {
     "li": ("li", "ul ol menu"),
@@ -89,6 +95,8 @@ class _Page(HTMLParser):
     def handle_starttag(self, tag: str, attributes: list) -> None:
         if tag in ("html", "body") and len(self.open) == 1 and tag == "html":
             return
+        if tag not in _IN_HEAD:
+            self._end_head(tag)
         if tag == "br":
             self.handle_data(" ")
         if tag in _BLOCKS:
@@ -116,6 +124,8 @@ class _Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if (len(self.open) == 1 or self.open[-1].tag == "head") and data.strip():
+            self._end_head()
         if any(node.tag in _HIDDEN for node in self.open):
             return
         if self.fresh:
@@ -126,6 +136,12 @@ class _Page(HTMLParser):
             self.fresh = False
         self.blocks[-1].append(data)
 
+    def _end_head(self, tag: str = "") -> None:
+        if self.open[-1].tag == "head":
+            self.open.pop()
+        if len(self.open) == 1 and tag != "body":
+            self.handle_starttag("body", [])
+
     def _close(self, kinds: str, outer: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in kinds.split():

@@ -36,6 +36,19 @@ def test_layouts(model, layout):
     assert main_text(html, model) == "\n".join(["Flood", *map(unescape, PARAGRAPHS)])
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<div>", "<a href=/>Home</a>"])
+def test_head_without_an_end_tag(model, start):
+    article = "".join(f"<p>{p}" for p in PARAGRAPHS)
+    html = f"<!DOCTYPE html><html><head><meta charset=utf-8><title>T</title><style>p{{}}</style>{start}<article><h1>Flood</h1>{article}</article>"
+    assert main_text(html, model) == "\n".join(["Flood", *map(unescape, PARAGRAPHS)])
+
+
+def test_formulas_are_text(model):
+    formula = '<math><semantics><mrow><mi>h</mi><mo>=</mo><mn>3</mn></mrow><annotation encoding="application/x-tex">h=3</annotation></semantics></math>'
+    article = "".join(f"<p>{p}</p>" for p in [*PARAGRAPHS, f"The height was {formula} metres."])
+    assert main_text(f"<body><article>{article}</article></body>", model).endswith("\nThe height was h=3 metres.")
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None), (1, None), (2, ""), (3, "plain"), (4, "<" * 2000), (5, "<div>" * 3000), (6, "</p></p><td>")]
     pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "1 AS others", "2 AS text")
