@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -201,21 +201,34 @@ class NodeModel:
         return 2 * total
 
 
-def train_node_model(pages: DataFrame, html_column: str = "html", max_pages: int = 400, seed: int = 1) -> NodeModel:
+def train_node_model(
+    pages: DataFrame, html_column: str = "html", max_pages: int = 400, seed: int = 1, documents: DataFrame | None = None
+) -> NodeModel:
     """Fit boosted trees on pages whose article is marked up as such.
 
     Up to ``max_pages`` pages with an ``<article>`` or ``<main>`` element give
     the texts. Each is laid out anew with varied tags, classes and
     boilerplate around and inside the article, so the model does not depend on the layout of one site.
+    If no page has text in such an element, the column ``text`` of ``documents`` gives the texts, a
+    paragraph a line. An empty table of pages needs no model and gets one without trees.
     """
+    if pages.isEmpty():
+        return NodeModel([])
     marked = pages.where(F.col(html_column).rlike("(?i)<(article|main)[ >]")).select(F.col(html_column).alias("html"))
-    sample = marked.orderBy(F.xxhash64("html"), "html").limit(max_pages)
     spark = pages.sparkSession
-    nodes = sample.coalesce(1).mapInArrow(_training_nodes(seed), "label double, features array<double>")
-    rows = nodes.select("label", array_to_vector("features").alias("features")).persist()
+
+    def described(texts: DataFrame, read: Callable[[str], list[str]]) -> DataFrame:
+        sample = texts.toDF("source").orderBy(F.xxhash64("source"), "source").limit(max_pages)
+        nodes = sample.coalesce(1).mapInArrow(_training_nodes(seed, read), "label double, features array<double>")
+        return nodes.select("label", array_to_vector("features").alias("features")).persist()
+
+    rows = described(marked, lambda html: _article_texts(_Page(html)))
     try:
-        if rows.select("label").distinct().count() < 2:
-            raise ValueError("no page marks its article with <article> or <main>, so there is nothing to learn from")
+        if rows.isEmpty() and documents is not None:
+            rows.unpersist()
+            rows = described(documents.select(F.col("text").cast("string")).where(r"text RLIKE '\\S'"), _paragraphs)
+        if rows.isEmpty():
+            raise ValueError("neither pages with <article> or <main> nor documents have text to learn from")
         model = GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.3, seed=seed).fit(rows)
     finally:
         rows.unpersist()
@@ -241,13 +254,15 @@ def train_node_model(pages: DataFrame, html_column: str = "html", max_pages: int
     return NodeModel(trees)
 
 
-def _training_nodes(seed: int):
+def _training_nodes(seed: int, read: Callable[[str], list[str]]):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draw = random.Random(seed)
         spare = ["All rights reserved", "Read more", "Sign in to continue"]
         for batch in batches:
-            for html in batch.column("html").to_pylist():
-                texts = _article_texts(_Page(html))
+            for source in batch.column("source").to_pylist():
+                texts = read(source)
+                if not any(texts):
+                    continue
                 page = _Page(_laid_out(texts, spare, draw))
                 spare = (spare + [t[:200] for t in texts])[-50:]
                 labels = []
@@ -262,6 +277,10 @@ def _training_nodes(seed: int):
     return describe
 
 
+def _paragraphs(text: str) -> list[str]:
+    return [" ".join(line.split()) for line in text.split("\n") if line.strip()]
+
+
 def _article_texts(page: _Page) -> list[str]:
     out = []
     for node in page.nodes:

@@ -86,5 +86,5 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page in ``pages``, without menus, adverts and other boilerplate."""
     pages = read_table(spark, data_dir, "pages")
-    texts = extract_text(pages, train_node_model(pages))
+    texts = extract_text(pages, train_node_model(pages, documents=read_table(spark, data_dir, "documents")))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -71,3 +71,20 @@ def test_every_sample_page_gives_its_article(spark, sf_medium):
             wrong.append(row.page_id)
         assert row.n_chars == len(row.text)
     assert not wrong
+
+
+def test_pages_that_mark_no_article(spark, sf_medium, scratch):
+    article = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+    # Made-up pages: one is filled by a script only, so its main element is empty.
+    rows = [(1, "u", f"<body>{LAYOUTS['classes'] % article}</body>"), (2, "v", "<body><main id=app></main></body>"), (3, "w", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    spark.read.parquet(f"{sf_medium}/documents.parquet").write.parquet(f"{scratch}/some/documents.parquet")
+    pages.write.parquet(f"{scratch}/some/pages.parquet")
+    got = {r.page_id: r.text for r in html_extraction(spark, f"{scratch}/some").collect()}
+    assert got == {1: "\n".join(["Flood", *map(unescape, PARAGRAPHS)]), 2: "", 3: ""}
+
+
+def test_no_pages(spark, scratch):
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    assert html_extraction(spark, scratch).collect() == []
