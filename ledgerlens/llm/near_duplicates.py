@@ -1,11 +1,11 @@
-"""Join documents whose word 5-grams overlap: a MinHash LSH forest, then exact verification.
+"""Join documents whose word 5-grams overlap: MinHash bands, then exact verification.
 
-Each text gets several sequences of minimum hashes. Sorted, the sequences of
-one tree form a prefix trie, in which similar texts share long prefixes. The
-matched prefix starts at full depth and is shortened until the chance that a pair at the
-similarity threshold shares it in some tree reaches the target recall.
+Each text gets several sequences of minimum hashes. Texts meet if they share the
+beginning of a sequence, a band. Its length is the same for all texts: the longest for which the
+chance that a pair at the similarity threshold shares some band, and then passes the
+comparison of signatures, reaches the target recall.
 
-Texts in the same trie node are compared by their signatures, and the plausible
+Texts in the same band are compared by their signatures, and the plausible
 pairs only tie texts into groups. Within a group the exact sets decide. Large
 nodes and groups are split into blocks that meet in a grid of tasks, and a
 task never sends pairs, only one link for each text it has tied and how many it found.
@@ -14,6 +14,7 @@ task never sends pairs, only one link for each text it has tied and how many it
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,17 +28,23 @@ from ledgerlens.operators.graph import connected_components
 from ledgerlens.session import work_dir
 
 TREES, DEPTH = 10, 6
-# Signatures of a pair at the threshold lie further below it less than once in 10,000 times.
-SIGNATURE_MARGIN = 0.2
+# How far below the threshold the share of equal minimum hashes may lie.
+SIGNATURE_MARGIN = 0.25
 GRID_ROWS = 2048
 _PIECE_BYTES = 8 << 20
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def signature_loss(threshold: float) -> float:
+    """The chance that the signatures of a pair at the threshold agree too little to be compared further."""
+    n, least = TREES * DEPTH, threshold - SIGNATURE_MARGIN
+    return sum(math.comb(n, k) * threshold**k * (1 - threshold) ** (n - k) for k in range(n + 1) if k < least * n)
+
+
 def prefix_depth(threshold: float, recall: float) -> int:
-    """The longest prefix that pairs at the threshold share in at least one tree with this chance."""
+    """The longest prefix by which pairs at the threshold are found, in at least one tree, with this chance."""
     for depth in range(DEPTH, 1, -1):
-        if 1 - (1 - threshold**depth) ** TREES >= recall:
+        if 1 - (1 - threshold**depth) ** TREES - signature_loss(threshold) >= recall:
             return depth
     return 1
 

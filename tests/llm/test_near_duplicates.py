@@ -1,5 +1,6 @@
 """Near duplicates against the exact similarity of all pairs."""
 
+import math
 import random
 import re
 
@@ -66,3 +67,10 @@ def test_empty_table(spark):
 def test_job_on_the_sample_tables(spark, sf_small):
     docs = [tuple(r) for r in spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text").collect()]
     assert sorted(map(tuple, ngram_jaccard_join(spark, sf_small).collect()), key=repr) == expected(docs)
+
+
+def test_recall_counts_the_comparison_of_signatures():
+    n, least = near.TREES * near.DEPTH, 0.8 - near.SIGNATURE_MARGIN
+    too_different = sum(math.comb(n, k) * 0.8**k * 0.2 ** (n - k) for k in range(n + 1) if k < least * n)
+    no_band = (1 - 0.8 ** near.prefix_depth(0.8, 0.999)) ** near.TREES
+    assert no_band + too_different <= 0.001
