@@ -20,6 +20,7 @@ from ledgerlens.llm.quality import judge_documents, train_quality_model
 from ledgerlens.llm.substrings import remove_repeated_passages
 from ledgerlens.llm.token_counts import count_tokens
 from ledgerlens.llm.top_k import exact_top_k
+from ledgerlens.llm.vector_duplicates import near_duplicate_vectors
 from ledgerlens.sources.tables import read_table
 
 
@@ -60,6 +61,11 @@ def exact_top_k_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
 
 
+def vector_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vectors of ``embeddings`` are close to each one, and which one stays of all that are linked."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
 def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document by a byte-level BPE vocabulary and decode it again, as digests."""
     ranks = read_ranks(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
