@@ -160,10 +160,9 @@ def _packed(number: str):
 
 def _matrix(packed: pa.Array | pa.ChunkedArray, number: str) -> np.ndarray:
     """Vectors as rows of doubles, each scaled by a power of two so that products stay finite."""
-    parts = [np.frombuffer(x, number) for x in packed.to_pylist()]
-    out = np.zeros((len(parts), max(map(len, parts), default=0)))
-    for row, part in zip(out, parts):
-        row[: len(part)] = part
+    parts = packed.to_pylist()
+    size, width = np.dtype(number).itemsize, max(map(len, parts), default=0)
+    out = np.frombuffer(b"".join(x.ljust(width, b"\0") for x in parts), number).reshape(len(parts), width // size).astype(np.float64)
     return np.ldexp(out, -np.frexp(np.abs(out).max(axis=1, initial=0))[1][:, None])
 
 
@@ -203,7 +202,7 @@ def _compare(threshold: float, number: str):
         if low == high:
             a, b = a[a < b], b[a < b]
         for name in ("cells", "leads"):
-            places = np.array(cell.column(name).to_pylist(), np.int64).reshape(len(nodes), -1)[:, :own]
+            places = pc.list_flatten(cell.column(name)).to_numpy().reshape(len(nodes), -1)[:, :own]
             new = ~(places[a] == places[b]).any(axis=1)
             a, b = a[new], b[new]
         links = np.zeros(len(nodes), np.int64)
