@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import stored
@@ -30,8 +30,9 @@ from ledgerlens.session import work_dir
 TREES, DEPTH = 10, 6
 # How far below the threshold the share of equal minimum hashes may lie.
 SIGNATURE_MARGIN = 0.25
-GRID_ROWS = 2048
-_PIECE_BYTES = 8 << 20
+# A cell of the grid holds two blocks, each of so many texts, or so many shingles in all.
+GRID_ROWS, GRID_SHINGLES = 1024, 1 << 19
+_PIECE_BYTES = 4 << 20
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -88,9 +89,10 @@ def near_duplicates(
     tied = _ties(nodes, prefix_depth(threshold, recall), threshold)
     groups = connected_components(tied, work_dir(texts.sparkSession, "near-ties"))
     members = groups.join(same.select("node", "copies"), "node").select("node", "component", "copies")
-    sets = members.join(texts, members["node"] == texts["row"]).select("node", "component", "copies", "text")
-    compared = _in_grid(sets, "component").mapInArrow(
-        _by_cell(_verify(threshold, shingle)), "node long, other long, links long"
+    members = members.join(texts, members["node"] == texts["row"]).select("node", "component", "copies", "text")
+    sets = members.mapInArrow(_sets(shingle), "node long, component long, copies long, shingles binary, size long")
+    compared = _in_grid(stored(sets, "near-sets"), "component", F.sum("size") / GRID_SHINGLES).mapInArrow(
+        _by_cell(_verify(threshold)), "node long, other long, links long"
     )
     compared = stored(compared, "near-links")
     links = compared.where("other IS NOT NULL").select(F.col("node").alias("src"), F.col("other").alias("dst"))
@@ -156,6 +158,20 @@ def _signatures(size: int):
     return sign
 
 
+def _sets(size: int):
+    """The sorted set of shingles of each text, as bytes, in the place of the text."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(batches, "text", _PIECE_BYTES):
+            values, ends = _shingles(batch.column("text"), size)
+            sets = [np.unique(values[a:b]) for a, b in zip(ends, ends[1:])]
+            columns = [batch.column(c) for c in ("node", "component", "copies")]
+            columns += [pa.array([x.tobytes() for x in sets], pa.binary()), pa.array([len(x) for x in sets], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "component", "copies", "shingles", "size"])
+
+    return hashed
+
+
 def _ties(nodes: DataFrame, depth: int, threshold: float) -> DataFrame:
     """Links that tie texts together whose signatures allow the threshold."""
     prefixes = F.transform(
@@ -169,14 +185,16 @@ def _ties(nodes: DataFrame, depth: int, threshold: float) -> DataFrame:
     return cells.distinct()
 
 
-def _in_grid(df: DataFrame, key: str) -> DataFrame:
+def _in_grid(df: DataFrame, key: str, blocks: Column | None = None) -> DataFrame:
     """Bring the rows of each key together, in cells of bounded size.
 
-    The rows of a frequent key are dealt into blocks by their node, and each
+    ``blocks`` may ask for more blocks than the number of rows does. The rows of a frequent key are dealt into blocks by their node, and each
     pair of blocks is a cell. Adds ``low`` and ``high``, the cell's blocks, and ``block``,
     the row's own. Rows come sorted by cell.
     """
-    sizes = df.groupBy(key).agg(F.ceil(F.count("*") / GRID_ROWS).cast("int").alias("blocks"))
+    by_rows = F.count("*") / GRID_ROWS
+    wanted = by_rows if blocks is None else F.greatest(by_rows, blocks)
+    sizes = df.groupBy(key).agg(F.ceil(wanted).cast("int").alias("blocks"))
     dealt = df.join(sizes, key).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -253,26 +271,25 @@ def _tie(least: float):
     return tie
 
 
-def _verify(threshold: float, size: int):
+def _verify(threshold: float):
     """Compare the exact sets of a cell: a link that ties each text to its class, and how many documents each is similar to."""
 
     def verify(cell: pa.Table, first: np.ndarray | None) -> Iterator[pa.RecordBatch]:
         nodes, copies = cell.column("node").to_numpy(), cell.column("copies").to_numpy()
         n = len(nodes)
-        values, ends = _shingles(cell.column("text"), size)
-        owners = np.repeat(np.arange(n), np.diff(ends))
-        distinct, terms = np.unique(values, return_inverse=True)
-        present = np.unique(terms * n + owners)  # each shingle once for each text
-        terms, owners = present // n, present % n
-        sizes = np.bincount(owners, minlength=n)
-        shared = np.bincount(terms, minlength=len(distinct)) > 1
+        sizes = cell.column("size").to_numpy()
+        values = np.frombuffer(b"".join(cell.column("shingles").to_pylist()), np.uint64)
+        order = np.argsort(values, kind="stable")
+        owners, values = np.repeat(np.arange(n, dtype=np.int32), sizes)[order], values[order]
+        terms = np.cumsum(np.append(0, values[1:] != values[:-1]), dtype=np.int32) if len(values) else np.zeros(0, np.int32)
+        shared = np.bincount(terms) > 1
         place = np.cumsum(shared) - 1
         keep = shared[terms]
         terms, owners = place[terms[keep]], owners[keep]
         left, right = _pairs_to_try(n, first)
         common = np.zeros((len(left), len(right)), np.float32)
         # So many shingles at a time that the matrix of texts and shingles stays small.
-        width = max(1, (8 << 20) // n)
+        width = max(1, (2 << 20) // n)
         for begin in range(0, int(shared.sum()), width):
             a, b = np.searchsorted(terms, [begin, begin + width])
             holds = np.zeros((n, width), np.float32)

@@ -42,9 +42,10 @@ def test_prefixes_shorten_until_the_recall_is_reached():
     assert near.prefix_depth(0.1, 0.999) == 1
 
 
-@pytest.mark.parametrize("grid_rows", [7, 2048])
-def test_matches_all_pairs(spark, monkeypatch, grid_rows):
+@pytest.mark.parametrize("grid_rows, grid_shingles", [(7, 1 << 19), (1024, 300), (1024, 1 << 19)])
+def test_matches_all_pairs(spark, monkeypatch, grid_rows, grid_shingles):
     monkeypatch.setattr(near, "GRID_ROWS", grid_rows)
+    monkeypatch.setattr(near, "GRID_SHINGLES", grid_shingles)
     rng = random.Random(6)
     words = lambda n: [f"w{rng.randint(0, 5000)}" for _ in range(n)]
     docs = []

@@ -32,3 +32,17 @@ def test_odd_rows_pass_every_stage(spark, sf_small):
         for _, stage in corpus_pipeline.STAGES:
             docs = stage(spark, docs, sf_small)
         assert docs.count() <= table.count()
+
+
+def test_near_copies_leave_no_fragments(spark, scratch):
+    """Two copies of one text differ in a word each; line dedup alone would leave the lines around it."""
+    lines = [" ".join(f"word{n}x{i}" for i in range(60)) + "." for n in range(6)]
+    other = [lines[0].replace("word0x30", "changed"), *lines[1:]]
+    alone = " ".join(f"single{i}" for i in range(90))
+    rows = [(1, "\n".join(lines), "en", "a", 0), (2, "\n".join(other), "en", "a", 0), (3, alone, "en", "a", 0)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    for name, stage in STAGES:
+        if name in ("line dedup", "n-gram Jaccard join"):
+            docs = stage(spark, docs, scratch)
+    assert {r.doc_id: r.text for r in docs.collect()} == {1: rows[0][1], 3: alone}
