@@ -35,8 +35,15 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
-    return near_duplicates(docs).where("is_first").select("document.*")
+    """Keep the document with the smallest id of each class of near duplicates.
+
+    The stage before may have cut a near copy down to the lines in which it
+    differs. So documents are first compared as they were given, and those that stay as they are now.
+    """
+    ids = docs.select("doc_id").distinct()
+    given = read_table(spark, data_dir, "documents").select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    copies = near_duplicates(given).where("document.doc_id != class_id").select("document.doc_id").distinct()
+    return near_duplicates(docs.join(copies, "doc_id", "left_anti").select(docs.columns)).where("is_first").select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
