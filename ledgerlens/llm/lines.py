@@ -31,6 +31,7 @@ def remove_repeated_lines(
     A line is cut if it lies in ``run`` consecutive lines, or in fewer that have
     at least ``words`` words together, that also stand
     earlier: in a document with a smaller id, or before in the same document.
+    ``run`` lines need as many words, so blank lines and closing braces of program code stay.
     Lines are compared without white space around them; those that stay keep theirs. Runs are
     judged on the input, so overlapping copies all go.
 
@@ -52,7 +53,9 @@ def remove_repeated_lines(
     hashed = bare.select(
         "place",
         F.transform("bare", lambda line: F.xxhash64(line)).alias("lines"),
-        F.transform("bare", lambda line: F.least(_n_words(line), F.lit(words))).alias("words"),
+        F.transform(
+            "bare", lambda line: F.when(line.rlike(r"[\p{L}\p{N}]"), F.least(_n_words(line), F.lit(words))).otherwise(0)
+        ).alias("words"),
     )
 
     # The smallest hash of every run, with the lines that any run around it can hold.
@@ -121,7 +124,7 @@ def _runs(run: int, words: int) -> Column:
 
     def counts(start: Column, size: Column) -> Column:
         total = F.aggregate(F.slice("words", start, size), F.lit(0), lambda a, b: a + b)
-        return (start + size - 1 <= F.size("lines")) & ((size == run) | (total >= words))
+        return (start + size - 1 <= F.size("lines")) & (total >= F.when(size == run, run).otherwise(words))
 
     def at(start: Column) -> Column:
         sizes = F.filter(F.sequence(F.lit(1), F.lit(run)), lambda size: counts(start, size))

@@ -15,7 +15,8 @@ def expected(docs, run, words=50):
         for i in range(len(bare)):
             for end in range(i + 1, min(i + run, len(bare)) + 1):
                 key = tuple(bare[i:end])
-                if len(key) < run and len(" ".join(key).split()) < words:
+                said = sum(len(x.split()) for x in key if any(c.isalnum() for c in x))
+                if said < (run if len(key) == run else words):
                     continue
                 if key in seen:
                     cut.setdefault(d, set()).update(range(i, end))
@@ -58,6 +59,13 @@ def test_long_lines_go_and_short_ones_stay(spark):
     assert changed == {2: "new", 5: "new", 8: "new", 9: "other"}
 
 
+def test_program_code_keeps_braces_and_blank_lines(spark):
+    first = "int one() {\n  if (x) {\n    return 1;\n  }\n}\n\n\n\nint two() {\n  return 2;\n}\n}\n}"
+    second = "int three() {\n  while (y) {\n    y--;\n  }\n}\n\n\n\nint four() {\n  return 2;\n}\n}\n}"
+    got = remove_repeated_lines(spark.createDataFrame([(1, first), (2, second)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: first, 2: second}
+
+
 def test_white_space_around_lines_does_not_matter(spark):
     docs = [(1, "a\nb\nc"), (2, "\ta\r\n\u00a0b\t\r\nc \r\n\td\r")]
     got = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
