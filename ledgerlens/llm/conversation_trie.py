@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.conversation_repair import numbered_turns
 from ledgerlens.llm.digests import ordered_sha256
-from ledgerlens.llm.storage import stored
+from ledgerlens.llm.storage import scratch_dir, stored
 from ledgerlens.operators.ordering import with_running_total
-from ledgerlens.session import work_dir
+
 
 # A block holds so many turns, and at least one conversation.
 BLOCK_TURNS = 1 << 16
@@ -69,7 +69,7 @@ def prefix_trie(conversations: DataFrame, ids: DataFrame | None = None, block_tu
         F.first("path").alias("path"), F.first("words").alias("words"), F.count("*").alias("copies"), F.min("conv_id").alias("least")
     )
     distinct = distinct.join(ends.withColumnRenamed("sha256", "ends"), "whole").withColumn("size", F.size("path") + 1)
-    folder = f"{work_dir(conversations.sparkSession, 'conversation-order')}/table"
+    folder = f"{scratch_dir(conversations.sparkSession, 'conversation-order')}/table"
     ordered = with_running_total(distinct.drop("whole"), ["path"], folder, "size")
 
     block = lambda total: F.floor(total / block_turns)

@@ -22,17 +22,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import stored
+from ledgerlens.llm.storage import scratch_dir, stored
 from ledgerlens.llm.words import NOT_ALPHANUMERIC, find_words, gathered, run_hashes
 from ledgerlens.operators.graph import connected_components
-from ledgerlens.session import work_dir
+
 
 TREES, DEPTH = 10, 6
 # How far below the threshold the share of equal minimum hashes may lie.
 SIGNATURE_MARGIN = 0.25
 # A cell of the grid holds two blocks, each of so many texts, or so many shingles in all.
 GRID_ROWS, GRID_SHINGLES = 1024, 1 << 19
-_PIECE_BYTES = 4 << 20
+_PIECE_BYTES = 2 << 20
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -87,7 +87,7 @@ def near_duplicates(
     nodes = signed.join(same, [signed["row"] == same["node"]], "left_semi").select(F.col("row").alias("node"), "signature")
 
     tied = _ties(nodes, prefix_depth(threshold, recall), threshold)
-    groups = connected_components(tied, work_dir(texts.sparkSession, "near-ties"))
+    groups = connected_components(tied, scratch_dir(texts.sparkSession, "near-ties"))
     members = groups.join(same.select("node", "copies"), "node").select("node", "component", "copies")
     members = members.join(texts, members["node"] == texts["row"]).select("node", "component", "copies", "text")
     sets = members.mapInArrow(_sets(shingle), "node long, component long, copies long, shingles binary, size long")
@@ -96,7 +96,7 @@ def near_duplicates(
     )
     compared = stored(compared, "near-links")
     links = compared.where("other IS NOT NULL").select(F.col("node").alias("src"), F.col("other").alias("dst"))
-    classes = connected_components(links, work_dir(texts.sparkSession, "near-classes"))
+    classes = connected_components(links, scratch_dir(texts.sparkSession, "near-classes"))
     counts = compared.groupBy("node").agg(F.sum("links").alias("links"))
 
     by_node = same.join(classes, "node", "left").join(counts, "node", "left")

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from ledgerlens.llm.storage import stored
 from ledgerlens.llm.words import NOT_ALPHANUMERIC, find_words, gathered
 
-SEGMENT_BYTES = 16 << 20
+SEGMENT_BYTES = 6 << 20
 # Phrases are sent to the executors in slices of at most so many bytes of text.
 SLICE_BYTES = 16 << 20
 

@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from ledgerlens.llm.storage import stored
+from ledgerlens.llm.storage import scratch_dir, stored
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.operators.ordering import with_running_total
-from ledgerlens.session import work_dir
+
 
 CELL_ROWS = 1024
 KEY_BITS = 60
@@ -98,7 +98,7 @@ def near_duplicate_vectors(
     compared = stored(compared, "vector-links")
 
     ties = compared.where("other IS NOT NULL").select(F.col("node").alias("src"), F.col("other").alias("dst"))
-    members = connected_components(ties, work_dir(vectors.sparkSession, "vector-classes"))
+    members = connected_components(ties, scratch_dir(vectors.sparkSession, "vector-classes"))
     members = same.select("node", "least").join(members, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = members.groupBy("component").agg(F.min("least").alias("component_id"))
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
@@ -118,7 +118,7 @@ def _places(nodes: DataFrame, count: int, passes: int, bits: int, cell_rows: int
     """For each node, by pass: its cell, its leading bits, and the first and last cell with these bits."""
     keys = nodes.select("node", "vector").mapInArrow(_keys(passes, number), "node long, keys array<long>")
     keys = keys.select("node", F.posexplode("keys").alias("pass", "key"))
-    ordered = with_running_total(keys, ["pass", "key", "node"], f"{work_dir(nodes.sparkSession, 'vector-order')}/table")
+    ordered = with_running_total(keys, ["pass", "key", "node"], f"{scratch_dir(nodes.sparkSession, 'vector-order')}/table")
     cells = ordered.select(
         "node",
         "pass",
