@@ -8,6 +8,7 @@ columns; the last returns their tokens.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from ledgerlens.llm.lines import remove_repeated_lines
 from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.phrase_index import contamination
 from ledgerlens.llm.quality import judge_documents, train_quality_model
-from ledgerlens.llm.storage import stored
+from ledgerlens.llm.storage import settled, stored
 from ledgerlens.sources.tables import read_table
 
 
@@ -42,7 +43,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     """
     ids = docs.select("doc_id").distinct()
     given = read_table(spark, data_dir, "documents").select("doc_id", "text").join(ids, "doc_id", "left_semi")
-    copies = near_duplicates(given).where("document.doc_id != class_id").select("document.doc_id").distinct()
+    later = lambda: near_duplicates(given).where("document.doc_id != class_id").select("document.doc_id").distinct()
+    copies = settled(spark, later, "copies-as-given")
     return near_duplicates(docs.join(copies, "doc_id", "left_anti").select(docs.columns)).where("is_first").select("document.*")
 
 
@@ -56,7 +58,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document; those that don't decode to the document's text are an error."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = decode(encode(docs.withColumn("doc_id", F.struct("doc_id", F.sha2("text", 256).alias("digest"))), ranks), ranks)
+    marked = docs.withColumn("doc_id", F.struct("doc_id", F.sha2("text", 256).alias("digest")))
+    # Stored in between, so that no task keeps an encoder and a decoder in memory at once.
+    encoded = decode(stored(encode(marked, ranks), "token-ids"), ranks)
     same = F.sha2("decoded", 256) == F.coalesce("doc_id.digest", F.sha2(F.lit(""), 256))
     checked = F.when(same, F.col("ids")).otherwise(F.raise_error(F.lit("tokens do not decode to the text")))
     return encoded.select("doc_id.doc_id", "n_tokens", checked.alias("token_ids"))
@@ -75,5 +79,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, storing what each one returns."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-").lower())
+        docs = settled(spark, partial(stage, spark, docs, data_dir), name.replace(" ", "-").lower())
     return docs
