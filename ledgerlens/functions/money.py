@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Working precision for factors read from doubles: ten decimals, up to 10^10.
 FACTOR_DECIMAL = "decimal(20,10)"
+# Amounts of money and very large factors.
+AMOUNT_DECIMAL = "decimal(38,10)"
 
 
 def as_decimal(col: str | Column) -> Column:
@@ -20,8 +22,24 @@ def as_decimal(col: str | Column) -> Column:
 
 
 def product_cents(a: str | Column, b: str | Column) -> Column:
-    """a × b in exact decimal, rounded half up to cents, as a double (null if a factor is)."""
-    return F.round(as_decimal(a) * as_decimal(b), 2).cast("double")
+    """a × b in exact decimal, rounded half up to cents, as a double; null if a factor is null, NaN or infinite.
+
+    Factors from 10^10 on are multiplied with fewer decimals, and beyond 38 digits as doubles.
+    """
+    a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
+    wide = F.try_multiply(a.try_cast(AMOUNT_DECIMAL), b.try_cast(AMOUNT_DECIMAL))
+    plain = a.cast("double") * b.cast("double")
+    return F.coalesce(
+        F.round(as_decimal(a) * as_decimal(b), 2).cast("double"),
+        F.round(wide, 2).cast("double"),
+        F.when(F.abs(plain) < float("inf"), plain),
+    )
+
+
+def exact_difference(a: str, b: str) -> Column:
+    """a − b in exact decimal, as a double; amounts beyond 10^28 are subtracted as doubles."""
+    exact = F.col(a).try_cast(AMOUNT_DECIMAL) - F.col(b).try_cast(AMOUNT_DECIMAL)
+    return F.coalesce(exact.cast("double"), F.col(a) - F.col(b))
 
 
 def round_half_up(value: Column, scale: int = 2) -> Column:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.money import as_decimal, product_cents, round_half_up
+from ledgerlens.functions.money import as_decimal, product_cents
 from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.schemas import INVOICE_FIELDS
 
@@ -126,10 +126,10 @@ def inject_anomalies(invoices: DataFrame, rate: float = 0.20, seed: int = 42, em
     rate_factor = ((F.lit(120) + factor % 61).cast("decimal(10,0)") / F.lit(100)).cast("decimal(5,2)")
     labelled = invoices.withColumn("_label", label)
     billed_duration = F.when(
-        F.col("_label") == "overbilling", round_half_up(as_decimal("real_duration") * hours_factor)
+        F.col("_label") == "overbilling", product_cents("real_duration", hours_factor)
     ).otherwise(F.col("billed_duration"))
     rate_applied = F.when(
-        F.col("_label") == "wrong_rate", round_half_up(as_decimal("contract_rate") * rate_factor)
+        F.col("_label") == "wrong_rate", product_cents("contract_rate", rate_factor)
     ).otherwise(F.col("rate_applied"))
     out = labelled.withColumn("billed_duration", billed_duration).withColumn("rate_applied", rate_applied)
     out = out.withColumn(

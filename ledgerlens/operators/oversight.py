@@ -20,7 +20,7 @@ def late_invoice_impact(decoded: DataFrame, snapshot_hours: float = 0) -> DataFr
     ``decoded`` has the records' ``broker_time``. The snapshot of a day is taken
     ``snapshot_hours`` after the next day begins (UTC) and misses what arrives from then on.
     """
-    snapshot = F.timestamp_seconds((F.unix_date("billing_day") + 1) * 86_400 + int(snapshot_hours * 3_600))
+    snapshot = F.timestamp_seconds((F.unix_date("billing_day").cast("long") + 1) * 86_400 + int(snapshot_hours * 3_600))
     rows = decoded.withColumn("billing_day", billing_day()).where("billing_day IS NOT NULL")
     rows = rows.select("billing_day", "invoice_id", "billed_amount", (F.col("broker_time") >= snapshot).alias("late"))
     return rows.groupBy("billing_day").agg(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.decode import billing_time, ntz_epoch_micros
-from ledgerlens.functions.money import as_decimal, product_cents
+from ledgerlens.functions.money import exact_difference, product_cents
 from ledgerlens.operators.billing import intervention_end_time
 from ledgerlens.operators.joins import broadcast_if_small
 
@@ -127,23 +127,19 @@ def reprice_invoices(decoded: DataFrame, work: DataFrame, contracts: DataFrame,
         "intervention_id", product_cents("_hours", "_rate").alias("repriced_expected")
     )
     joined = inv.join(priced, "intervention_id", "inner")
-    # Amounts beyond the decimal's range are compared as doubles; there a cent is no rounding matter.
-    gap = F.coalesce(
-        F.abs(as_decimal("expected_amount") - as_decimal("repriced_expected")).cast("double"),
-        F.abs(F.col("expected_amount") - F.col("repriced_expected")),
-    )
+    difference = exact_difference("expected_amount", "repriced_expected")
     finding = (
         F.col("repriced_expected").isNull()
         | F.col("expected_amount").isNull()
         | F.isnan("expected_amount")
-        | (gap > F.lit(tolerance))
+        | (F.abs(difference) > F.lit(tolerance))
     )
     return joined.where(finding).select(
         "invoice_id",
         "intervention_id",
         "expected_amount",
         "repriced_expected",
-        (F.col("expected_amount") - F.col("repriced_expected")).alias("difference"),
+        difference.alias("difference"),
     )
 
 

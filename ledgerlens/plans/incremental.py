@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from ledgerlens.sources.lake import is_missing
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("increment_id", T.StringType(), False),
@@ -72,7 +74,9 @@ class StateTable:
     def log(self) -> DataFrame:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def _log_entries(self) -> list:

@@ -3,10 +3,15 @@
 Readers go through the sink's commit log (``_spark_metadata``), so files of a
 micro-batch that never committed are invisible and a restarted stream neither
 loses nor repeats rows.
+
+Compaction copies the committed small files into few large ones below
+``_compacted``, with the list of files that each copy replaces. Readers take the
+copies and the files that no list names. The stream's own log stays as it is.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -18,11 +23,69 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from ledgerlens.schemas import SCORED_SCHEMA
+from ledgerlens.session import scoped_conf
 
 
 def lake_scan(spark: SparkSession, path: str, schema=SCORED_SCHEMA) -> DataFrame:
     """Every committed row of the lake, read with the declared scored schema."""
-    return spark.read.schema(schema).parquet(path)
+    committed = spark.read.schema(schema).parquet(path)
+    copies, replaced = _compacted(spark, path)
+    if not copies:
+        return committed
+    return spark.read.schema(schema).parquet(*copies, *_not_in(committed.inputFiles(), replaced))
+
+
+def compact_lake(spark: SparkSession, path: str, target_bytes: int = 512 << 20, schema=SCORED_SCHEMA) -> DataFrame:
+    """Copy the lake's small files into files of about ``target_bytes``, for all readers that use ``lake_scan``.
+
+    Only files that came since the last compaction are read. The copy counts from the
+    moment when the list of the files it replaces is complete; one that
+    stops before that is ignored. The scoring stream may go on meanwhile, but only one
+    compaction at a time. The replaced files stay, since the stream's log names
+    them. Returns one row: ``files_before`` and ``files_after``, the numbers of files that readers open.
+    """
+    before = len(lake_scan(spark, path, schema).inputFiles())
+    files = _not_in(spark.read.schema(schema).parquet(path).inputFiles(), _compacted(spark, path)[1])
+    if len(files) > 1:
+        copy = f"{path.rstrip('/')}/_compacted/{uuid.uuid4().hex}"
+        # One task reads, and writes as one file, as many small files as make up the target.
+        packed = {
+            "spark.sql.files.maxPartitionBytes": str(target_bytes),
+            "spark.sql.files.openCostInBytes": "0",
+            "spark.sql.files.minPartitionNum": "1",
+        }
+        with scoped_conf(spark, packed):
+            spark.read.schema(schema).parquet(*files).write.parquet(f"{copy}/rows")
+        names = spark.createDataFrame([(_name(file),) for file in files], "value string")
+        names.coalesce(1).write.text(f"{copy}/replaced")
+    after = len(lake_scan(spark, path, schema).inputFiles())
+    return spark.createDataFrame([(before, after)], "files_before long, files_after long")
+
+
+def _compacted(spark: SparkSession, path: str) -> tuple[list[str], set[str]]:
+    """The folders of all complete copies, and the names of the files that they replace."""
+    try:
+        listed = spark.read.text(f"{path.rstrip('/')}/_compacted/*/replaced")
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return [], set()
+    rows = listed.select("value", F.input_file_name().alias("list")).collect()
+    copies = sorted({row["list"].rsplit("/", 2)[0] for row in rows})
+    return [f"{copy}/rows" for copy in copies], {row["value"] for row in rows}
+
+
+def _name(file: str) -> str:
+    return file.rsplit("/", 1)[-1]
+
+
+def _not_in(files: Sequence[str], replaced: set[str]) -> list[str]:
+    return [file for file in files if _name(file) not in replaced]
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """True if a read failed because there is nothing at its path."""
+    return error.getCondition() == "PATH_NOT_FOUND"
 
 
 def columns_missing_somewhere(spark: SparkSession, path: str, columns: Sequence[str]) -> set[str]:
@@ -59,7 +122,9 @@ def has_files(spark: SparkSession, path: str, glob: str = "*", recursive: bool =
             .select("path")
         )
         return listing.limit(1).count() > 0
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return False
 
 

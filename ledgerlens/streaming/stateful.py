@@ -19,9 +19,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from ledgerlens.functions.decode import billing_time, empty_value
+from ledgerlens.functions.decode import billing_time, decode_invoices, empty_value
+from ledgerlens.functions.scoring import DEFAULT_RULES, Rule, score_invoices
 from ledgerlens.operators.audit import kpi_measures
 from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.sources.lake import is_missing, lake_sink
 
 
 def kpi_stream(scored: DataFrame) -> DataFrame:
@@ -94,6 +96,54 @@ def contract_lookup(work: DataFrame, contracts: DataFrame) -> DataFrame:
     return joined.select(*[work[c] for c in work.columns], rates["contract_rate"])
 
 
+def verified_scores(
+    invoices: DataFrame, work: DataFrame, contracts: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES
+) -> DataFrame:
+    """Score each invoice by its own claims, and again by its work order's hours and the contract's rate.
+
+    ``invoices`` are decoded records with their topic position, ``work`` work orders; both may be streams.
+    They meet by the exact intervention id, whichever comes first. As streams, both
+    sides keep their waiting rows for good, since there is no bound on how late the other comes.
+    Work orders delivered again count once. Invoices without a work order give no row.
+    """
+    position = ("partition_id", "record_offset")
+    orders = contract_lookup(work.dropDuplicates(["intervention_id"]), contracts).select(
+        F.col("intervention_id").alias("_work_id"),
+        F.col("real_duration").alias("true_duration"),
+        F.col("contract_rate").alias("true_rate"),
+    )
+    claims = ("billed_duration", "real_duration", "rate_applied", "contract_rate")
+    quoted = score_invoices(invoices.where(F.col("intervention_id").isNotNull()), rules)
+    quoted = quoted.select(*position, "invoice_id", "intervention_id", *claims, F.col("anomaly_score").alias("quoted_score"))
+    matched = quoted.join(orders, quoted["intervention_id"] == orders["_work_id"])
+    true = matched.withColumns({"real_duration": F.col("true_duration"), "contract_rate": F.col("true_rate")})
+    return score_invoices(true, rules).select(
+        *position,
+        "invoice_id",
+        "intervention_id",
+        "true_duration",
+        "true_rate",
+        "quoted_score",
+        F.col("anomaly_score").alias("verified_score"),
+    )
+
+
+def run_verification(
+    records: DataFrame,
+    work: DataFrame,
+    contracts: DataFrame,
+    folder: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start the stream that appends ``verified_scores`` of both topics to ``folder``.
+
+    Restarted on the same checkpoint it goes on with all rows that still wait for their match.
+    """
+    invoices = decode_invoices(records, keep=("partition_id", "record_offset"))
+    return lake_sink(verified_scores(invoices, work, contracts), folder, checkpoint, trigger)
+
+
 def write_updates(
     updates: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None, output_mode: str = "update"
 ) -> StreamingQuery:
@@ -113,7 +163,9 @@ def latest_updates(spark: SparkSession, folder: str, keys: Sequence[str], schema
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
     try:
         stored = spark.read.schema(full).parquet(folder)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.decode import decode_invoices
 from ledgerlens.jobs import workorders
+from ledgerlens.jobs.streaming import STREAMING_INVOICE_VERIFICATION_SQL, streaming_invoice_verification
 from ledgerlens.schemas import INVOICE_FIELDS, TOPIC_SCHEMA
+from ledgerlens.sources import tables
 from ledgerlens.sources.lake import lake_scan, lake_sink
 from ledgerlens.sources.topic import topic_table_stream
 from ledgerlens.streaming import stateful
 from ledgerlens.streaming.scoring import scored_stream
+from tests.helpers import assert_same_rows
 
 NOW = {"availableNow": True}
 
@@ -85,3 +88,28 @@ def test_topic_folder_stream_reads_segments(spark, scratch):
     q = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start(f"{scratch}/out")
     q.awaitTermination()
     assert spark.read.parquet(f"{scratch}/out").count() == 1
+
+
+def test_invoices_meet_work_orders_in_any_order_and_after_restarts(spark, sf_small, scratch):
+    """The topics arrive in parts, one stream ahead of the other, with a restart before each part."""
+    records, work = tables.invoice_events(spark, sf_small), tables.interventions(spark, sf_small)
+    contracts = tables.subcontractors(spark, sf_small)
+    arrivals = {
+        "invoices-first": [(records, None), (None, work.where("real_duration < 3")), (None, work.where("NOT real_duration < 3 OR real_duration IS NULL"))],
+        "work-first": [(None, work), (records.where("record_offset % 2 = 0"), None), (records.where("record_offset % 2 = 1"), work.limit(50))],
+    }
+    results = []
+    for name, parts in arrivals.items():
+        folder = f"{scratch}/{name}"
+        for table, schema in (("invoices", records.schema), ("work", work.schema)):
+            spark.createDataFrame([], schema).write.parquet(f"{folder}/{table}")
+        for invoices, orders in parts:
+            for part, table in ((invoices, "invoices"), (orders, "work")):
+                if part is not None:
+                    part.write.mode("append").parquet(f"{folder}/{table}")
+            streams = [spark.readStream.schema(s).parquet(f"{folder}/{t}") for t, s in (("invoices", records.schema), ("work", work.schema))]
+            stateful.run_verification(*streams, contracts, f"{folder}/out", f"{folder}/checkpoint", NOW).awaitTermination()
+        results.append(sorted(map(repr, spark.read.parquet(f"{folder}/out").collect())))
+    assert results[0] == results[1] and results[0]
+    assert_same_rows(spark.read.parquet(f"{scratch}/work-first/out"), STREAMING_INVOICE_VERIFICATION_SQL, sf_small)
+    assert_same_rows(streaming_invoice_verification(spark, sf_small), STREAMING_INVOICE_VERIFICATION_SQL, sf_small)
