@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.jobs.common import DUPLICATES_CTE_SQL, KPIS_CTE_SQL, decoded_invoices, scored_invoices, with_decoded, with_scored
 from ledgerlens.operators import analytics, audit
 from ledgerlens.schemas import SCORED_FIELDS
+from ledgerlens.session import work_dir
 from ledgerlens.sources import tables
 
 _DAY_SQL = (
@@ -144,7 +145,8 @@ FROM joined GROUP BY ROLLUP (zone, subcontractor_id)
 
 def subcontractor_risk_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subcontractor's mean anomaly score as a percentile."""
-    return analytics.subcontractor_risk_percentile(audit.subcontractor_kpis(scored_invoices(spark, data_dir)))
+    kpis = audit.subcontractor_kpis(scored_invoices(spark, data_dir))
+    return analytics.subcontractor_risk_percentile(kpis, work_dir(spark, "risk-percentile"))
 
 
 SUBCONTRACTOR_RISK_PERCENTILE_SQL = with_scored(

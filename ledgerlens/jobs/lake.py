@@ -62,8 +62,12 @@ def describe_lake_schema(spark: SparkSession, lake: str, fail: bool = True) -> D
     found = spark.read.option("mergeSchema", "true").parquet(lake).schema  # from the footers of all files
     expected = SCORED_SCHEMA.fields
     absent = columns_missing_somewhere(spark, lake, SCORED_FIELDS)
+    fields = found.fields
+    if absent:
+        # Merged with a file that lacks columns, they come in no certain order.
+        fields = sorted(fields, key=lambda f: SCORED_FIELDS.index(f.name) if f.name in SCORED_FIELDS else len(expected))
     rows = []
-    for i, field in enumerate(found.fields):
+    for i, field in enumerate(fields):
         want = expected[i] if i < len(expected) else None
         ok = want is not None and want.name == field.name and want.dataType == field.dataType and field.name not in absent
         rows.append((i + 1, field.name, field.dataType.simpleString(), ok))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.decode import billing_day, billing_month, billing_time, ntz_epoch_micros
 from ledgerlens.operators.audit import duplicate_invoices
 from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.operators.ordering import with_running_total
 from ledgerlens.schemas import INVOICE_FIELDS
 
 
@@ -115,16 +116,21 @@ def kpi_rollup_zone_subcontractor(scored: DataFrame, contracts: DataFrame) -> Da
     )
 
 
-def subcontractor_risk_percentile(kpis: DataFrame) -> DataFrame:
+def subcontractor_risk_percentile(kpis: DataFrame, folder: str) -> DataFrame:
     """Each subcontractor's mean score as a percentile: lower-scored share of the others.
 
-    The KPI table has one row per subcontractor id, so the single ordered
-    window it needs is small whatever the size of the lake.
+    Subcontractors are counted by score, and running totals of these counts over ranges
+    of scores give the ranks, so no task orders the whole table. ``folder`` holds the steps.
     """
-    w = Window.orderBy("avg_anomaly_score")
-    return kpis.select(
-        "subcontractor_id", "avg_anomaly_score", F.percent_rank().over(w).alias("risk_percentile")
-    )
+    scores = kpis.select("subcontractor_id", "avg_anomaly_score")
+    scores.write.parquet(f"{folder}/scores")
+    scores = kpis.sparkSession.read.schema(scores.schema).parquet(f"{folder}/scores")
+    others = F.lit(max(1, scores.count() - 1))
+    counts = scores.groupBy("avg_anomaly_score").agg(F.count("*").alias("n"))
+    ranks = with_running_total(counts, ["avg_anomaly_score"], f"{folder}/ranks", "n", "lower")
+    ranks = ranks.select(F.col("avg_anomaly_score").alias("score"), (F.col("lower") / others).alias("risk_percentile"))
+    ranked = scores.join(ranks, F.col("avg_anomaly_score").eqNullSafe(F.col("score")))
+    return ranked.select("subcontractor_id", "avg_anomaly_score", "risk_percentile")
 
 
 def top_overbilled_invoices(scored: DataFrame, k: int = 3) -> DataFrame:

@@ -128,9 +128,11 @@ SERVING_LAYOUT = {
     },
 }
 
-# Column types used when the serving tables are first created over JDBC.
-KPI_COLUMN_TYPES = "subcontractor_id VARCHAR(50)"
-DUPLICATE_COLUMN_TYPES = "intervention_id VARCHAR(50), subcontractor_ids CLOB"
+# Column types for creating the serving tables over JDBC, where they differ from Spark's own choice.
+SERVING_COLUMN_TYPES = {
+    "subcontractor_kpis": "subcontractor_id VARCHAR(50)",
+    "duplicate_invoices": "intervention_id VARCHAR(50)",
+}
 
 
 def ddl(schema: T.StructType) -> str:

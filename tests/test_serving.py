@@ -10,7 +10,7 @@ from ledgerlens.jobs.common import scored_invoices
 from ledgerlens.operators.audit import duplicate_invoices, subcontractor_kpis
 from ledgerlens.plans import batch, incremental
 from ledgerlens.schemas import DUPLICATE_FIELDS, KPI_FIELDS
-from ledgerlens.sources.serving import derby_url, jdbc_scan, object_store_conf
+from ledgerlens.sources.serving import derby_url, jdbc_scan, object_store_conf, replace_tables
 
 AT = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
@@ -109,3 +109,37 @@ def test_validation_routes_every_record_once(spark, sf_small, scratch):
     assert lake.count() + quarantine.count() == total
     assert quarantine.where("reason IS NULL").count() == 0
     assert lake.columns[:3] == ["invoice_id", "intervention_id", "subcontractor_id"]
+
+
+def test_a_failed_exchange_leaves_both_tables_complete(spark, scratch):
+    """Ids are made up for the test; the last one is too long for its column."""
+    url, types = derby_url(scratch), {"b": "id VARCHAR(5)"}
+    rows = lambda *ids: spark.createDataFrame([(i,) for i in ids], "id string")
+    ids = lambda table: sorted((r.id for r in jdbc_scan(spark, url, table).collect()), key=str)
+    replace_tables({"a": rows("a1", None), "b": rows("b1", "b2", None)}, url, column_types=types)
+    for too_long in (rows("b3", "much-too-long"), rows("b3", "b4").withColumn("id", F.raise_error(F.lit("no rows")).cast("string"))):
+        with pytest.raises(Exception):
+            replace_tables({"a": rows("a2"), "b": too_long}, url, column_types=types)
+        assert (ids("a"), ids("b")) == ([None, "a1"], [None, "b1", "b2"]) or (ids("a"), ids("b")) == (["a1", None], ["b1", "b2", None])
+    replace_tables({"a": rows("a2"), "b": rows()}, url, column_types=types)
+    assert (ids("a"), ids("b")) == (["a2"], [])
+
+
+def test_a_new_serving_table_has_the_declared_columns(spark, sf_small, scratch):
+    scored, url = scored_invoices(spark, sf_small), derby_url(scratch)
+    batch.write_serving_tables(spark, subcontractor_kpis(scored), duplicate_invoices(scored), url, AT)
+    for table, key in (("subcontractor_kpis", "subcontractor_id"), ("duplicate_invoices", "intervention_id")):
+        field = jdbc_scan(spark, url, table).schema[key]
+        assert "varchar(50)" in str(field.metadata), field.metadata
+
+
+def test_a_table_is_read_in_ranges_of_its_key(spark, scratch):
+    url = derby_url(scratch)
+    ids = [None, None, "", "it's", *[f"id{i % 300}" for i in range(1000)], *["Hot"] * 300]
+    replace_tables({"t": spark.createDataFrame(list(enumerate(ids)), "n long, id string")}, url, column_types={"t": "id VARCHAR(9)"})
+    split = jdbc_scan(spark, url, "t", key="id", parts=6)
+    assert sorted(map(tuple, split.collect())) == list(enumerate(ids))
+    sizes = [r["count"] for r in split.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 4 and max(sizes) < 700
+    replace_tables({"t": spark.createDataFrame([], "n long, id string")}, url)
+    assert jdbc_scan(spark, url, "t", key="id", parts=6).count() == 0
