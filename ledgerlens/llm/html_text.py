@@ -63,8 +63,10 @@ _CLOSES = {
     "option": ("option", "select"),
 }
 # What it costs, in log-odds, to begin or to leave an article, and the most that one node can say.
-_TURN, _MOST = 3.0, 4.0
+_TURN, _MOST = 2.0, 4.0
 _PAGES_AT_ONCE = 64
+# The texts of each training page are laid out so often.
+_LAYOUTS_EACH = 4
 
 
 @dataclass(eq=False)
@@ -229,7 +231,7 @@ def train_node_model(
             rows = described(documents.select(F.col("text").cast("string")).where(r"text RLIKE '\\S'"), _paragraphs)
         if rows.isEmpty():
             raise ValueError("neither pages with <article> or <main> nor documents have text to learn from")
-        model = GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.3, seed=seed).fit(rows)
+        model = GBTClassifier(maxIter=30, maxDepth=6, stepSize=0.3, seed=seed).fit(rows)
     finally:
         rows.unpersist()
     # A saved model is the public form of its trees.
@@ -263,16 +265,17 @@ def _training_nodes(seed: int, read: Callable[[str], list[str]]):
                 texts = read(source)
                 if not any(texts):
                     continue
-                page = _Page(_laid_out(texts, spare, draw))
+                for _ in range(_LAYOUTS_EACH):
+                    page = _Page(_laid_out(texts, spare, draw))
+                    labels = []
+                    for node in page.nodes:
+                        while node.kept is None and node.parent:
+                            node = node.parent
+                        labels.append(float(bool(node.kept)))
+                    blocks = _is_block(page)
+                    columns = [pa.array(np.array(labels)[blocks]), pa.array(list(_features(page)[blocks]), pa.list_(pa.float64()))]
+                    yield pa.RecordBatch.from_arrays(columns, names=["label", "features"])
                 spare = (spare + [t[:200] for t in texts])[-50:]
-                labels = []
-                for node in page.nodes:
-                    while node.kept is None and node.parent:
-                        node = node.parent
-                    labels.append(float(bool(node.kept)))
-                blocks = _is_block(page)
-                columns = [pa.array(np.array(labels)[blocks]), pa.array(list(_features(page)[blocks]), pa.list_(pa.float64()))]
-                yield pa.RecordBatch.from_arrays(columns, names=["label", "features"])
 
     return describe
 
@@ -321,11 +324,13 @@ def _laid_out(texts: list[str], spare: list[str], draw: random.Random) -> str:
         part = draw.randint(0, len(text)) if draw.random() < 0.3 else 0
         inline = draw.choice(["b", "a", "i", "em"])
         marked = f"<{inline}>{escape(text[:part])}</{inline}>" if part else ""
-        body.append(f"<{tag}>{marked}{escape(text[part:])}</{tag}>")
+        block = f"<{tag}>{marked}{escape(text[part:])}</{tag}>"
+        body.append(_arranged(text, block, escape, draw) if draw.random() < 0.15 else block)
         if draw.random() < 0.08:
             body.append(boilerplate(draw.choice(["advert", "share", "sidebar", "notice", "form"])))
     inside = several(["comments", "share", "form"], 1) if draw.random() < 0.4 else ""
-    holder = draw.choice(["<article", "<main", *[f'<{t} class="{w}"' for t in ("div", "section") for w in words["article"]]])
+    told = [f'<{t} class="{w}"' for t in ("div", "section") for w in words["article"]]
+    holder = draw.choice(draw.choice([["<article", "<main"], told]))
     article = f'{holder} data-kept="1">{"".join(body)}{inside}</{holder.split()[0][1:]}>'
     wrap = draw.choice(["%s", '<div class="page">%s</div>', '<div id="wrapper"><div>%s</div></div>', "<main>%s</main>"])
     before = several(["navigation", "header", "advert", "notice", "sidebar"], 4)
@@ -335,6 +340,35 @@ def _laid_out(texts: list[str], spare: list[str], draw: random.Random) -> str:
     return f'<html><head><title>x</title></head><body data-kept="0">{middle}</body></html>'
 
 
+def _unknown_word(draw: random.Random) -> str:
+    """A name that says nothing about its element."""
+    return "".join(draw.choice("bcdfgklmnrstvz") + draw.choice("aeiou") for _ in range(draw.randint(2, 4)))
+
+
+def _arranged(text: str, block: str, escape: Callable[[str], str], draw: random.Random) -> str:
+    """A part of an article as a list, a table, a figure, or a block inside a section or header."""
+    words = text.split(" ")
+    size = draw.randint(1, 12)
+    cells = [escape(" ".join(words[i : i + size])) for i in range(0, min(len(words), 12 * size), size)]
+    name = draw.choice(["", "", f' class="{_unknown_word(draw)}"'])
+    level = draw.choice("123")
+    heading = f"<h{level}>{cells[0]}</h{level}>"
+    columns = draw.randint(1, 4)
+    rows = ["".join(f"<td>{x}</td>" for x in cells[i : i + columns]) for i in range(0, len(cells), columns)]
+    items = "".join(f"<li>{draw.choice(['%s', '%s', '<a href=/>%s</a>', '<p>%s</p>']) % x}</li>" for x in cells)
+    return draw.choice(
+        [
+            f"<ul{name}>{items}</ul>",
+            f"<ol{name}>{items}</ol>",
+            f"<table{name}><tr>{'</tr><tr>'.join(rows)}</tr></table>",
+            f"<figure{name}><img><figcaption>{cells[0]}</figcaption></figure>",
+            f"<section{name}>{heading}{block}</section>",
+            f"<div{name}>{block}</div>",
+            f"<header{name}>{heading}</header>{block}",
+        ]
+    )
+
+
 def main_text(html: str, model: NodeModel) -> str:
     """The article text of one page: its blocks, each on a line of its own."""
     return _main_texts([html], model)[0]

@@ -43,6 +43,29 @@ def test_head_without_an_end_tag(model, start):
     assert main_text(html, model) == "\n".join(["Flood", *map(unescape, PARAGRAPHS)])
 
 
+LIST = "<ul><li>Two pumps from the town</li><li>Forty bags of sand</li><li>One boat</li></ul>"
+TABLE = "<table><tr><th>Day</th><th>Height</th></tr><tr><td>Monday</td><td>Two metres</td></tr></table>"
+THREE = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+# Made-up articles with parts that boilerplate has too.
+PARTS = {
+    "list": f"<article><h1>Flood</h1>{THREE}{LIST}</article>",
+    "long with list": f"<article><h1>Flood</h1>{THREE * 4}{LIST}{THREE}</article>",
+    "table": f"<article><h1>Flood</h1>{THREE}{TABLE}</article>",
+    "section": f"<article><h1>Flood</h1><section><h2>The mill</h2>{THREE}</section></article>",
+    "header": f"<article><header><h1>Flood</h1></header>{THREE}</article>",
+    "unknown class": f'<div class="xq-17"><h1>Flood</h1>{THREE}</div>',
+    "no class": f"<div><h1>Flood</h1>{THREE}</div>",
+}
+
+
+@pytest.mark.parametrize("footer", ["", "<footer>&copy; The Paper</footer>"])
+@pytest.mark.parametrize("part", PARTS)
+def test_all_parts_of_an_article_stay(model, part, footer):
+    html = f"<body><nav><ul><li><a href=/a>News</a></li><li><a href=/b>Sport</a></li></ul></nav>{PARTS[part]}{footer}</body>"
+    blocks = re.split("</?(?:p|h1|h2|li|ul|td|th|tr|table|section|header|article|div)[^>]*>", PARTS[part])
+    assert main_text(html, model) == "\n".join(unescape(x) for x in blocks if x)
+
+
 def test_formulas_are_text(model):
     formula = '<math><semantics><mrow><mi>h</mi><mo>=</mo><mn>3</mn></mrow><annotation encoding="application/x-tex">h=3</annotation></semantics></math>'
     article = "".join(f"<p>{p}</p>" for p in [*PARAGRAPHS, f"The height was {formula} metres."])
