@@ -14,7 +14,7 @@ import importlib
 import inspect
 import sys
 
-JOB_MODULES = ("audit", "analytics", "quality", "workorders", "streaming", "lake", "models", "oversight")
+JOB_MODULES = ("audit", "analytics", "quality", "workorders", "streaming", "lake", "models", "oversight", "history", "settlement")
 
 
 def available_jobs() -> dict:

@@ -42,6 +42,13 @@ def exact_difference(a: str, b: str) -> Column:
     return F.coalesce(exact.cast("double"), F.col(a) - F.col(b))
 
 
+def sum_cents(col: str) -> Column:
+    """Sum of a group's amounts, exact and rounded half up to cents; summed as doubles if one is beyond 10^28."""
+    exact = F.col(col).try_cast(AMOUNT_DECIMAL)
+    total = F.when(F.count(exact) == F.count(col), F.try_sum(exact))
+    return F.coalesce(F.round(total, 2).cast("double"), F.round(F.sum(col), 2))
+
+
 def round_half_up(value: Column, scale: int = 2) -> Column:
     """Round an exact decimal expression half up and return a double."""
     return F.round(value, scale).cast("double")

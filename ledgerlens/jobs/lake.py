@@ -25,7 +25,7 @@ from ledgerlens.jobs.quality import UNPARSEABLE_SQL
 from ledgerlens.jobs.streaming import stream_topic_to_lake
 from ledgerlens.operators.audit import duplicate_invoices, subcontractor_kpis
 from ledgerlens.operators.reports import preview
-from ledgerlens.plans import batch, incremental
+from ledgerlens.plans import batch, incremental, repair
 from ledgerlens.schemas import BATCH_TIMESTAMP, INVOICE_NUMBER_FIELDS, KPI_FIELDS, SCORED_FIELDS, SCORED_SCHEMA
 from ledgerlens.session import work_dir
 from ledgerlens.sources import tables
@@ -131,6 +131,16 @@ SELECT partition_id, record_offset, reason IS NULL AS is_valid, reason FROM reas
 )
 
 
+def quarantine_reprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate every record, then repair the quarantined ones and bring those that are valid now into the lake."""
+    wd = work_dir(spark, "reprocessing")
+    decoded = decoded_invoices(spark, data_dir, keep=("partition_id", "record_offset", "broker_time", "value"))
+    batch.validate_and_route(spark, decoded, f"{wd}/classified", f"{wd}/lake", f"{wd}/quarantine")
+    return repair.reprocess_quarantine(spark, f"{wd}/quarantine", f"{wd}/lake").select(
+        "partition_id", "record_offset", "reason_before", "reason_after", "invoice_id", "billed_amount", "billing_date"
+    )
+
+
 def _audited(spark: SparkSession, data_dir: str, at: dt.datetime | None) -> tuple[str, DataFrame]:
     """Stream the topic into a new lake, run the audit into a new serving database; (url, summary)."""
     lake = stream_topic_to_lake(spark, data_dir)

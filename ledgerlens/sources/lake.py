@@ -7,6 +7,7 @@ loses nor repeats rows.
 Compaction copies the committed small files into few large ones below
 ``_compacted``, with the list of files that each copy replaces. Readers take the
 copies and the files that no list names. The stream's own log stays as it is.
+Rows added beside the stream lie there too, with a list that names no file.
 """
 
 from __future__ import annotations
@@ -62,6 +63,26 @@ def compact_lake(spark: SparkSession, path: str, target_bytes: int = 512 << 20,
     return spark.createDataFrame([(before, after)], "files_before long, files_after long")
 
 
+def add_rows(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Add rows to the lake beside its stream, for all readers that use ``lake_scan``; returns the rows added.
+
+    Readers see all of them or, if the run stops before its end, none. The stream's
+    log and checkpoint stay as they are. Columns beyond the lake's own are stored for ``added_rows``.
+    """
+    added = f"{path.rstrip('/')}/_compacted/{uuid.uuid4().hex}"
+    rows.write.parquet(f"{added}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{added}/rows")
+    if not stored.isEmpty():
+        spark.createDataFrame([("",)], "value string").coalesce(1).write.text(f"{added}/replaced")
+    return stored
+
+
+def added_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """These columns of all rows that ``add_rows`` brought in, and null for compacted ones."""
+    copies, _ = _compacted(spark, path)
+    return spark.read.schema(schema).parquet(*copies) if copies else spark.createDataFrame([], schema)
+
+
 def _compacted(spark: SparkSession, path: str) -> tuple[list[str], set[str]]:
     """The folders of all complete copies, and the names of the files that they replace."""
     try:
