@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A result row covers so many turn numbers, so even an endless conversation has rows of bounded size.
+# A result row covers so many turn numbers on each side of the split, so even an endless conversation has rows of bounded size.
 TURNS_PER_ROW = 1024
 
 
@@ -28,8 +28,9 @@ def format_preferences(
     conversations differ. A completion is a list of segments (``text``,
     ``train``): only what an assistant says, with its end mark, is trained.
 
-    Returns the id, ``part`` (0, then 1 and so on for each ``turns_per_row``
-    further turn numbers), ``prompt``, ``chosen`` and ``rejected``. A pair without a
+    Returns the id, ``part``, ``prompt``, ``chosen`` and ``rejected``. Part 0 has the prompt with the
+    completions that follow it. Only where one of them covers more than ``turns_per_row`` turn numbers,
+    the earlier turns of the prompt are in parts -1, -2 and so on, and the later ones of the completions in 1, 2 and so on. A pair without a
     difference has a prompt and empty completions; a conversation without a
     partner has no prompt. Repeated rows count once. Different rows of one
     turn are ordered by role and text. A null turn comes before all
@@ -50,13 +51,16 @@ def format_preferences(
         *[F.max(f"in_{name}").alias(f"in_{name}") for name in ("chosen", "rejected")]
     )
     differs = F.col("in_chosen") != F.col("in_rejected")
-    splits = messages.groupBy("pair").agg(F.min(F.when(differs, F.col("turn"))).alias("split"))
-    shared = F.col("split").isNull() | (F.col("turn") < F.col("split"))
+    first_difference = F.min(F.when(differs, F.col("turn")))
+    splits = messages.groupBy("pair").agg(F.coalesce(first_difference, F.max("turn") + 1).alias("split"))
+    shared = F.col("turn") < F.col("split")
+    # The turns next to the split count as 0 on both sides of it.
+    distance = F.when(shared, F.col("turn") - F.col("split") + 1).otherwise(F.col("turn") - F.col("split"))
     trained = F.col("role") == "assistant"
     opening = F.format_string(header, "role")
     messages = messages.join(splits, "pair").select(
         "pair",
-        F.floor(F.greatest("turn", F.lit(0)) / turns_per_row).alias("part"),
+        (distance / turns_per_row).cast("long").alias("part"),
         F.struct("turn", "role", "text").alias("place"),
         shared.alias("shared"),
         "in_chosen",

@@ -23,6 +23,7 @@ from ledgerlens.llm.words import pieces
 
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 9
+WORDS_IN_OVERLAP = 8
 BATCH_BYTES = 2 << 20
 
 
@@ -73,25 +74,30 @@ def count_tokens(
 
 def encode_long(tokenizer: Tokenizer, text: str, chunk_chars: int, overlap_chars: int) -> list[int]:
     """The token ids of ``text``, encoded in chunks of about ``chunk_chars`` characters."""
-    begin, end = 0, chunk_chars
+    begin, end, step = 0, chunk_chars, chunk_chars
     ids: list[int] = []
     own = tokenizer.encode(text[:end], add_special_tokens=False)
     skip = 0
     while end < len(text):
-        overlap = overlap_chars
+        words = _words(own, begin, skip)
+        # The overlap holds some whole words of the first chunk, even where the last ones are very long.
+        starts = [word[0] for word in [*words][-WORDS_IN_OVERLAP:]]
+        overlap = max(overlap_chars, end - (starts[0] if len(starts) == WORDS_IN_OVERLAP else begin))
         while True:
             next_begin = max(begin, end - overlap)
-            following = tokenizer.encode(text[next_begin : end + chunk_chars], add_special_tokens=False)
-            splice = _common_word(own, begin, following, next_begin, skip)
-            if splice:
-                break
-            if next_begin == begin:
-                # The overlap covers the whole chunk: the new encoding replaces it.
-                splice = (skip, skip)
+            following = tokenizer.encode(text[next_begin : end + step], add_special_tokens=False)
+            splice = _common_word(words, following, next_begin)
+            if splice or next_begin == begin:
                 break
             overlap *= 2
-        ids += own.ids[skip : splice[0]]
-        skip, own, begin, end = splice[1], following, next_begin, end + chunk_chars
+        end += step
+        if splice:
+            ids += own.ids[skip : splice[0]]
+            skip, begin, step = splice[1], next_begin, chunk_chars
+        else:
+            # The overlap covers the whole chunk: the new encoding replaces it, and the next one reaches twice as far.
+            step = end - begin
+        own = following
     return ids + own.ids[skip:]
 
 
@@ -103,13 +109,12 @@ def _words(encoding: Encoding, begin: int, skip: int = 0) -> dict[tuple, int]:
     return {(begin + spans[a][0], begin + spans[b - 1][1], *ids[a:b]): a for a, b in zip(firsts, ends)}
 
 
-def _common_word(own: Encoding, begin: int, following: Encoding, next_begin: int, skip: int) -> tuple[int, int] | None:
-    """Where both encodings start a word alike: the token's place in each.
+def _common_word(first: dict[tuple, int], following: Encoding, next_begin: int) -> tuple[int, int] | None:
+    """Where the words of the first chunk and the second encoding start alike: the token's place in each.
 
     The first word of the second chunk and the last word of the first one may be
     cut, so they don't count, and the word after the splice must agree as well.
     """
-    first = _words(own, begin, skip)
     second = [*_words(following, next_begin).items()]
     last = max(first.values(), default=0)
     for (word, place), (after, _) in zip(second[1:], second[2:]):

@@ -1,5 +1,7 @@
 """Preference formatting on small made-up conversations."""
 
+import random
+
 from ledgerlens.llm.preferences import format_preferences
 
 SCHEMA = "conv_id long, turn long, role string, text string, split int"
@@ -41,9 +43,38 @@ def test_odd_conversations(spark):
     assert formatted(spark, [], []) == {}
 
 
-def test_long_conversations_span_rows(spark):
+def test_long_conversations_span_rows_around_the_split(spark):
     # Made-up chat turns.
-    turns = [(1, i, "user", str(i)) for i in range(10)]
+    turns = [(1, i, "user", str(i)) for i in range(13)]
     got = formatted(spark, turns, turns[:7], turns_per_row=4)
-    assert [got[1, i][0] for i in range(3)] == ["[user]0.[user]1.[user]2.[user]3.", "[user]4.[user]5.[user]6.", ""]
-    assert [len(got[1, i][1]) for i in range(3)] == [0, 2, 4]
+    assert {part: prompt for (_, part), (prompt, _, _) in got.items()} == {
+        -1: "[user]0.[user]1.[user]2.", 0: "[user]3.[user]4.[user]5.[user]6.", 1: ""
+    }
+    assert {part: len(chosen) for (_, part), (_, chosen, _) in got.items()} == {-1: 0, 0: 8, 1: 4}
+
+
+def _by_hand(chosen, rejected):
+    """The pairs of conversations with whole prompts, one at a time."""
+    pairs = {}
+    for conv in {row[0] for row in chosen + rejected}:
+        sides = [sorted({row[1:] for row in rows if row[0] == conv}) for rows in (chosen, rejected)]
+        split = min((turn for turn, *_ in set(sides[0]) ^ set(sides[1])), default=99)
+        prompt = "".join(f"[{role}]{text}." for turn, role, text in sides[0] if turn < split)
+        completions = [
+            [piece for turn, role, text in side if turn >= split for piece in ((f"[{role}]", False), (f"{text}.", role == "assistant"))]
+            for side in sides
+        ]
+        pairs[conv, 0] = (prompt, *completions)
+    return pairs
+
+
+def test_random_pairs_equal_those_made_by_hand(spark):
+    # Made-up chat turns, with repeated rows and several rows of one turn.
+    rng = random.Random(3)
+    chosen, rejected = (
+        [(conv, rng.randint(0, 5), rng.choice(["user", "assistant"]), rng.choice("ab")) for conv in range(40) for _ in range(rng.randint(1, 6))]
+        for _ in range(2)
+    )
+    rejected += [row for row in chosen if row[0] % 2 and row[1] < 4]
+    chosen += [row for row in rejected if row[0] % 2 and row[1] < 4]
+    assert formatted(spark, chosen, rejected) == _by_hand(chosen, rejected)

@@ -23,6 +23,8 @@ def test_chunks_give_the_tokens_of_the_whole_text(name):
         whole = tokenizer.encode(text, add_special_tokens=False).ids
         for chunk, overlap in ((50, 5), (90, 30), (200, 40)):
             assert encode_long(tokenizer, text, chunk, overlap) == whole
+    long_word = " a b" * 40 + "c" * 900 + " d" * 300 + "e" * 2000
+    assert encode_long(tokenizer, long_word, 100, 10) == tokenizer.encode(long_word, add_special_tokens=False).ids
     blank = "a" * 3000
     assert encode_long(tokenizer, blank, 100, 10) == tokenizer.encode(blank, add_special_tokens=False).ids
 
