@@ -14,6 +14,7 @@ import random
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -54,14 +55,16 @@ _HIDDEN = frozenset(
 _IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 # An opening tag closes an open element of these kinds, unless one of the outer kinds lies between.
 _CLOSES = {
-    "li": ("li", "ul ol menu"),
-    "dt": ("dt dd", "dl"),
-    "dd": ("dt dd", "dl"),
-    "tr": ("tr td th", "table"),
-    "td": ("td th", "tr table"),
-    "th": ("td th", "tr table"),
-    "option": ("option", "select"),
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "tr": ({"tr", "td", "th"}, {"table"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+    "option": ({"option"}, {"select"}),
 }
+# Any block does so with a paragraph.
+_PARAGRAPH = ({"p"}, set("article aside div form li main section table td th blockquote button".split()))
 # What it costs, in log-odds, to begin or to leave an article, and the most that one node can say.
 _TURN, _MOST = 2.0, 4.0
 _PAGES_AT_ONCE = 64
@@ -74,19 +77,28 @@ class Node:
     """A DOM element. ``texts`` are the places in the page's list of text blocks that it holds directly."""
 
     tag: str
-    kinds: list[int]
+    kinds: int  # a bit for each kind of ``ATTRIBUTE_WORDS``
     parent: Node | None
+    place: int  # in page order
+    hidden: bool = False
     kept: bool | None = None  # given in training pages only
     children: list[Node] = field(default_factory=list)
     texts: list[int] = field(default_factory=list)
 
 
+@lru_cache(maxsize=1 << 14)
+def _kinds(names: str) -> int:
+    """The kinds that the words of a tag and its attributes name."""
+    kinds = {_KINDS[word] for word in re.split(r"[^a-z]+", names.lower()) if word in _KINDS}
+    return sum(1 << kind for kind in kinds)
+
+
 class _Page(HTMLParser):
     """All elements in page order, and the text of each block with the element that holds it."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.root = Node("html", [], None)
+        self.root = Node("html", 0, None, 0)
         self.nodes = [self.root]
         self.open = [self.root]
         self.blocks: list[list[str]] = []
@@ -103,16 +115,16 @@ class _Page(HTMLParser):
             self.handle_data(" ")
         if tag in _BLOCKS:
             self.fresh = True
-            self._close("p", "article aside div form li main section table td th blockquote button")
+            self._close(*_PARAGRAPH)
         if tag in _CLOSES:
-            kinds, outer = _CLOSES[tag]
-            self._close(kinds, outer)
+            self._close(*_CLOSES[tag])
         values = {name: value or "" for name, value in attributes}
-        words = re.split(r"[^a-z]+", " ".join([tag, *(values.get(x, "") for x in ("class", "id", "role"))]).lower())
-        node = Node(tag, sorted({_KINDS[w] for w in words if w in _KINDS}), self.open[-1])
+        names = " ".join([tag, *(values.get(x, "") for x in ("class", "id", "role"))])
+        parent = self.open[-1]
+        node = Node(tag, _kinds(names), parent, len(self.nodes), parent.hidden or tag in _HIDDEN)
         if "data-kept" in values:
             node.kept = values["data-kept"] == "1"
-        self.open[-1].children.append(node)
+        parent.children.append(node)
         self.nodes.append(node)
         if tag not in _VOID:
             self.open.append(node)
@@ -128,7 +140,7 @@ class _Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if (len(self.open) == 1 or self.open[-1].tag == "head") and data.strip():
             self._end_head()
-        if any(node.tag in _HIDDEN for node in self.open):
+        if self.open[-1].hidden:
             return
         if self.fresh:
             if not data.strip():
@@ -144,37 +156,37 @@ class _Page(HTMLParser):
         if len(self.open) == 1 and tag != "body":
             self.handle_starttag("body", [])
 
-    def _close(self, kinds: str, outer: str) -> None:
+    def _close(self, kinds: set[str], outer: set[str]) -> None:
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in kinds.split():
+            if self.open[i].tag in kinds:
                 del self.open[i:]
                 return
-            if self.open[i].tag in outer.split():
+            if self.open[i].tag in outer:
                 return
 
 
 def _features(page: _Page) -> np.ndarray:
     """One row of numbers for each node."""
-    number = {id(node): i for i, node in enumerate(page.nodes)}
-    n, n_kinds = len(page.nodes), len(ATTRIBUTE_WORDS)
-    own, above = np.zeros((n, n_kinds)), np.zeros((n, n_kinds))
-    rest = np.zeros((n, 8))  # depth, place among siblings, siblings, text, linked text, tags, paragraphs, place in page
+    n = len(page.nodes)
+    above = [0] * n
+    rest = []  # depth, place among siblings, siblings, text, linked text, tags, paragraphs, place in page
     for i, node in enumerate(page.nodes):
-        own[i, node.kinds] = 1
-        text = "".join("".join(page.blocks[b]) for b in node.texts)
-        rest[i, 3], rest[i, 5], rest[i, 6] = len(text), node.tag in _BLOCKS, node.tag == "p"
-        rest[i, 4] = len(text) if node.tag == "a" or node.parent and node.parent.tag == "a" else 0
-        rest[i, 7] = i / n
-        if node.parent:
-            up = number[id(node.parent)]
-            above[i] = np.maximum(above[up], own[up])
-            rest[i, 0] = rest[up, 0] + 1
-            rest[i, 2] = len(node.parent.children)
+        text = sum(len(piece) for b in node.texts for piece in page.blocks[b])
+        up = node.parent
+        linked = text if node.tag == "a" or up and up.tag == "a" else 0
+        if up:
+            above[i] = above[up.place] | up.kinds
+        rest.append([rest[up.place][0] + 1 if up else 0, 0, len(up.children) if up else 0, text, linked, node.tag in _BLOCKS, node.tag == "p", i / n])
     for node in page.nodes:
         for place, child in enumerate(node.children):
-            rest[number[id(child)], 1] = place
-    for i in range(n - 1, 0, -1):
-        rest[number[id(page.nodes[i].parent)], 3:7] += rest[i, 3:7]
+            rest[child.place][1] = place
+    for node in reversed(page.nodes[1:]):
+        own, total = rest[node.place], rest[node.parent.place]
+        for column in range(3, 7):
+            total[column] += own[column]
+    bits = np.arange(len(ATTRIBUTE_WORDS))
+    own, above = ((np.array(kinds)[:, None] >> bits & 1).astype(float) for kinds in ([node.kinds for node in page.nodes], above))
+    rest = np.array(rest, float)
     text = np.maximum(rest[:, 3], 1)
     shares = np.stack([rest[:, 4] / text, np.log1p(rest[:, 3] / np.maximum(rest[:, 5], 1))], axis=1)
     rest[:, 3:7] = np.log1p(rest[:, 3:7])
@@ -193,11 +205,11 @@ class NodeModel:
     trees: list[tuple[np.ndarray, ...]]
 
     def log_odds(self, features: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(features))
+        total, rows = np.zeros(len(features)), np.arange(len(features))
         for feature, limit, left, right, value in self.trees:
             at = np.zeros(len(features), int)
             while (inner := feature[at] >= 0).any():
-                below = features[np.arange(len(features)), feature[at]] <= limit[at]
+                below = features[rows, feature[at]] <= limit[at]
                 at = np.where(inner, np.where(below, left[at], right[at]), at)
             total += value[at]
         return 2 * total
@@ -384,23 +396,24 @@ def _main_texts(pages: list[str], model: NodeModel) -> list[str]:
 
 def _decoded(page: _Page, odds: np.ndarray) -> str:
     """The text of the nodes that belong to the article in the likeliest reading of the page."""
-    odds = np.clip(odds, -_MOST, _MOST) * _is_block(page)
-    place = {id(node): i for i, node in enumerate(page.nodes)}
+    odds = (np.clip(odds, -_MOST, _MOST) * _is_block(page)).tolist()
     # Best score of each subtree when its root lies before (0), in (1) or behind (2) an article.
-    best = np.zeros((len(page.nodes), 3))
-    chosen = np.zeros((len(page.nodes), 3), int)  # the state that a child takes under each state of its parent
-    for i in range(len(page.nodes) - 1, -1, -1):
-        best[i] += [0, odds[i], 0]
-        for state in range(3):
-            turns = [best[i, s] - _TURN * (s != state) for s in range(state, 3)]
-            chosen[i, state] = state + int(np.argmax(turns))
-            if page.nodes[i].parent:
-                best[place[id(page.nodes[i].parent)], state] += max(turns)
-    states = np.zeros(len(page.nodes), int)
-    kept = []
-    for i, node in enumerate(page.nodes):
-        states[i] = chosen[i, states[place[id(node.parent)]] if node.parent else 0]
-        kept += node.texts if states[i] == 1 else []
+    best = [[0.0, own, 0.0] for own in odds]
+    chosen = [None] * len(odds)  # the state that a child takes under each state of its parent
+    for node in reversed(page.nodes):
+        before, inside, behind = best[node.place]
+        first = max((before, 0), (inside - _TURN, -1), (behind - _TURN, -2))
+        second = max((inside, -1), (behind - _TURN, -2))
+        chosen[node.place] = (-first[1], -second[1], 2)
+        if node.parent:
+            total = best[node.parent.place]
+            total[0] += first[0]
+            total[1] += second[0]
+            total[2] += behind
+    states, kept = [], []
+    for node in page.nodes:
+        states.append(chosen[node.place][states[node.parent.place] if node.parent else 0])
+        kept += node.texts if states[-1] == 1 else []
     return "\n".join(" ".join("".join(page.blocks[b]).split()) for b in sorted(kept))
 
 
